@@ -9,6 +9,7 @@ per run, so a lost executor never loses them.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -27,29 +28,41 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, or None when none is set."""
-    d = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    Read from the session; only a local-mode session (one machine) that names
+    none gets a fresh scratch folder of its own.  On a cluster with none set
+    this returns None.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if d:
         return d
     d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="run-", dir=tempfile.gettempdir())
     if d:
-        spark.sparkContext.setCheckpointDir(d)
-        return spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(d)
+        return sc.getCheckpointDir()
     return None
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a checkpoint folder this is a reliable checkpoint, which survives lost
-    executors; without one the rows are persisted (recomputed from lineage if
-    an executor is lost).
+    With a checkpoint folder the rows are written as a Parquet table in a fresh
+    sub-folder of it and read back: durable across lost executors, columnar,
+    and pruned to the columns each later use needs.  Without one the rows are
+    persisted (recomputed from lineage if an executor is lost).
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.count()
+        return cached
+    path = work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession, label: str) -> str:

@@ -128,3 +128,247 @@ def sales_cube_territory_product(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_fact_totals(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     return reports.reconcile_fact_totals(w.calendar, w.product_facts, w.rep_facts)
+
+
+# ---------------------------------------------------------------- stage one and audits
+
+def _normalized(spark: SparkSession, folder: str):
+    from .plans.catalog import normalized
+    return normalized(spark, folder)
+
+
+def load_reps(spark: SparkSession, folder: str) -> DataFrame:
+    return _normalized(spark, folder)[1].reps
+
+
+def load_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _normalized(spark, folder)[1].products
+
+
+def load_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return _normalized(spark, folder)[1].customers
+
+
+def load_salestxn(spark: SparkSession, folder: str) -> DataFrame:
+    return _normalized(spark, folder)[1].salestxn
+
+
+def build_sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return _wh(spark, folder).calendar
+
+
+def invalid_records(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import audits
+    return audits.invalid_records(_normalized(spark, folder)[1])
+
+
+def parse_sales_dates(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import audits
+    return audits.parse_sales_dates(_normalized(spark, folder)[1].records)
+
+
+def parse_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import audits
+    return audits.parse_amounts(_normalized(spark, folder)[1].records)
+
+
+def distinct_first_seen(spark: SparkSession, folder: str, field: str = "prod") -> DataFrame:
+    from .plans import audits
+    return audits.distinct_first_seen(_normalized(spark, folder)[1].records, field)
+
+
+def customer_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import audits
+    return audits.customer_country_conflicts(_normalized(spark, folder)[1])
+
+
+def customer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import audits
+    return audits.customer_name_variants(_normalized(spark, folder)[1])
+
+
+def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import audits
+    return audits.duplicate_transactions(_normalized(spark, folder)[1])
+
+
+def late_records(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import audits
+    return audits.late_records(_normalized(spark, folder)[1])
+
+
+def rep_id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import audits
+    return audits.rep_id_variants(_normalized(spark, folder)[1])
+
+
+def batch_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import audits
+    raw, t = _normalized(spark, folder)
+    return audits.batch_file_summary(t, raw.txn_feed)
+
+
+def new_members_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import audits
+    return audits.new_members_per_batch(_normalized(spark, folder)[1])
+
+
+def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import audits
+    return audits.customer_lifetime_summary(_normalized(spark, folder)[1])
+
+
+def rep_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import audits
+    return audits.rep_customer_reach(_wh(spark, folder).calendar)
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import integrity
+    from .sources.inputs import read_inputs
+    raw = read_inputs(spark, folder)
+    return integrity.check_unique(raw.rep_xml, raw.txn_feed)
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import integrity
+    raw, t = _normalized(spark, folder)
+    return integrity.check_not_null(t, raw.rep_xml)
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import integrity
+    return integrity.check_foreign_keys(_normalized(spark, folder)[1])
+
+
+def check_column_limits(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import integrity
+    w = _wh(spark, folder)
+    t = w.tables
+    return integrity.check_column_limits({
+        "products": t.products, "customers": t.customers, "reps": t.reps,
+        "product_facts": w.product_facts, "rep_facts": w.rep_facts})
+
+
+# ---------------------------------------------------------------- XML documents
+
+def xml_scan_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources.inputs import read_inputs
+    from .sources.xml import scan_roster
+    return scan_roster(read_inputs(spark, folder).rep_xml)
+
+
+def xml_scan_records(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources.inputs import read_inputs
+    from .sources.xml import scan_transaction_documents
+    return scan_transaction_documents(read_inputs(spark, folder).txn_xml).drop("modified_at")
+
+
+def xml_scan_file_pattern(spark: SparkSession, folder: str, pattern: str = "sales_txn_*.xml"
+                          ) -> DataFrame:
+    from .plans.files import batch_files
+    from .sources.inputs import read_inputs
+    return batch_files(read_inputs(spark, folder), pattern)
+
+
+def xml_descendant_values(spark: SparkSession, folder: str, tag: str = "prod") -> DataFrame:
+    from .sources.inputs import read_inputs
+    from .sources.xml import TXN_PATTERN, descendant_values, require_well_formed, select_documents
+    docs = select_documents(read_inputs(spark, folder).txn_xml, TXN_PATTERN)
+    require_well_formed(docs, "transaction batch")
+    return descendant_values(docs, tag)
+
+
+def xml_sibling_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources.inputs import read_inputs
+    from .sources.xml import TXN_PATTERN, require_well_formed, select_documents, sibling_lookup
+    docs = select_documents(read_inputs(spark, folder).txn_xml, TXN_PATTERN)
+    require_well_formed(docs, "transaction batch")
+    return sibling_lookup(docs, "cust", "country")
+
+
+def xml_record_count(spark: SparkSession, folder: str) -> DataFrame:
+    from .functions.parsing import matches_glob
+    from .sources.inputs import read_inputs
+    from .sources.xml import TXN_PATTERN, record_counts, spread
+    counts = record_counts(spread(read_inputs(spark, folder).txn_xml))
+    return counts.withColumn("matches", matches_glob("file_name", TXN_PATTERN))
+
+
+def xml_malformed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.files import malformed_documents
+    from .sources.inputs import read_inputs
+    return malformed_documents(read_inputs(spark, folder))
+
+
+# ---------------------------------------------------------------- jobs that write tables
+
+def _out(spark: SparkSession, label: str, out: str | None) -> str:
+    from .config import work_dir
+    return out or work_dir(spark, label)
+
+
+def load_sales_db(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stage one end to end: writes reps, products, customers, salestxn and
+    rejects under ``out`` and returns salestxn read back."""
+    from .plans.catalog import forget, normalized
+    from .plans.publish import write_normalized
+    forget(spark, folder)
+    written = write_normalized(normalized(spark, folder)[1], _out(spark, "sales-db", out))
+    return written["salestxn"]
+
+
+def build_product_facts(spark: SparkSession, folder: str, out: str | None = None
+                        ) -> DataFrame:
+    """Replaces the product_facts table under ``out`` and returns it read back."""
+    from . import schemas
+    from .sources.tables import replace_table
+    path = f"{_out(spark, 'facts', out)}/product_facts"
+    return replace_table(_wh(spark, folder).product_facts, path, schemas.PRODUCT_FACTS, ["year"])
+
+
+def build_rep_facts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Replaces the rep_facts table under ``out`` and returns it read back."""
+    from . import schemas
+    from .sources.tables import replace_table
+    path = f"{_out(spark, 'facts', out)}/rep_facts"
+    return replace_table(_wh(spark, folder).rep_facts, path, schemas.REP_FACTS, ["year"])
+
+
+def table_replace(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes salestxn as a table, replacing any earlier table at the location."""
+    from . import schemas
+    from .sources.tables import replace_table
+    path = f"{_out(spark, 'replace', out)}/salestxn"
+    return replace_table(load_salestxn(spark, folder), path, schemas.SALESTXN)
+
+
+def in_memory_database(name: str = "warehouse") -> tuple[str, dict]:
+    """Connection settings of an in-process Derby database (no server): for
+    trying the JDBC jobs on one machine."""
+    import uuid
+    return (f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:8]};create=true",
+            {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
+def publish_facts_jdbc(spark: SparkSession, folder: str, url: str | None = None,
+                       options: dict | None = None) -> DataFrame:
+    """Publishes both fact tables to the SQL database at ``url`` (an in-process
+    database when none is given) and returns product_facts read back."""
+    from .plans.publish import publish_facts
+    if url is None:
+        url, options = in_memory_database()
+    w = _wh(spark, folder)
+    return publish_facts(w.tables, w.product_facts, w.rep_facts, url, options or {})
+
+
+def jdbc_read_partitioned(spark: SparkSession, folder: str, url: str | None = None,
+                          options: dict | None = None, num_partitions: int = 4,
+                          lower: int = 1, upper: int = 40) -> DataFrame:
+    """Publishes product_facts (when no database is given) and reads it back in
+    ``num_partitions`` parallel prodID ranges."""
+    from .plans.publish import read_product_facts
+    if url is None:
+        url, options = in_memory_database()
+        publish_facts_jdbc(spark, folder, url, options)
+    return read_product_facts(spark, url, options or {}, num_partitions, lower, upper)

@@ -47,8 +47,9 @@ class NormalizedTables:
 
 # ---------------------------------------------------------------- reps
 
-def roster_records(rep_xml: DataFrame, pattern: str = ROSTER_PATTERN) -> DataFrame:
-    """Rep records of the roster documents with ``repID`` parsed from rID."""
+def roster_records(rep_xml: DataFrame, pattern: str | None = ROSTER_PATTERN) -> DataFrame:
+    """Rep records of the roster documents (all documents when ``pattern`` is
+    None) with ``repID`` parsed from rID."""
     return scan_roster(rep_xml, pattern).withColumn("repID", parse_roster_id("rID"))
 
 

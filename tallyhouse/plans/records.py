@@ -24,8 +24,10 @@ REJECT_REASONS = ["missing_prod", "missing_cust", "missing_rep_id", "bad_date",
 
 
 def feed_records(txn_feed: DataFrame) -> DataFrame:
-    """Distinct feed records; rows equal in (src_file, src_pos) are copies."""
-    return (txn_feed.dropDuplicates(["src_file", "src_pos"])
+    """Distinct feed records.  Rows equal in (src_file, src_pos) are identical
+    copies, so a plain ``distinct`` (a hash aggregate that drops copies before
+    the shuffle) keeps exactly one row per record."""
+    return (txn_feed.distinct()
             .withColumnRenamed("file_modified", "modified_at")
             .withColumn("source", F.lit("feed"))
             .select(*RECORD_COLUMNS))

@@ -60,9 +60,20 @@ def well_formed(content: pd.Series) -> pd.Series:
     return content.map(_is_well_formed)
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound and a document is never split, so documents that
+    arrive in fewer scan partitions than the cluster has cores (a few large
+    rows in one Parquet row group) are dealt round-robin over the cores first.
+    Large inputs already scan as many partitions and are left as they are."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs
+
+
 def select_documents(docs: DataFrame, pattern: str) -> DataFrame:
     """Documents whose whole file name matches the glob (case-sensitive)."""
-    return docs.where(matches_glob("file_name", pattern))
+    return spread(docs.where(matches_glob("file_name", pattern)))
 
 
 def require_well_formed(docs: DataFrame, what: str) -> None:
@@ -115,7 +126,7 @@ def scan_roster(rep_xml: DataFrame, pattern: str | None = None, validate: bool =
                 ) -> DataFrame:
     """Rep records: file_name, pos, rID (as written) and the first text of
     firstName, lastName and territory."""
-    docs = rep_xml if pattern is None else select_documents(rep_xml, pattern)
+    docs = spread(rep_xml) if pattern is None else select_documents(rep_xml, pattern)
     if validate:
         require_well_formed(docs, "rep roster")
     return shred_records(docs, "rep", [(c, c) for c in ROSTER_CHILDREN], attributes=["rID"],
