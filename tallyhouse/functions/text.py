@@ -11,6 +11,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from .shipping import ship_by_value
 
@@ -28,13 +29,13 @@ def fold_name_and_accents(s: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def case_fold(names: pd.Series) -> pd.Series:
     """Surrounding white space removed, then Unicode full case folding."""
     return names.map(fold_name)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_case_and_accents(names: pd.Series) -> pd.Series:
     """Unicode full case folding, canonical decomposition, combining marks removed.
     Spaces are kept."""

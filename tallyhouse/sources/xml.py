@@ -54,7 +54,7 @@ def _is_well_formed(text: str | None) -> bool:
     return True
 
 
-@pandas_udf("boolean")
+@pandas_udf(T.BooleanType())
 def well_formed(content: pd.Series) -> pd.Series:
     """True when the text is a well-formed XML 1.0 document."""
     return content.map(_is_well_formed)
