@@ -372,3 +372,69 @@ def jdbc_read_partitioned(spark: SparkSession, folder: str, url: str | None = No
         url, options = in_memory_database()
         publish_facts_jdbc(spark, folder, url, options)
     return read_product_facts(spark, url, options or {}, num_partitions, lower, upper)
+
+
+# ---------------------------------------------------------------- incremental loads
+
+def _parsed_records(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.records import source_records, with_parsed
+    from .sources.inputs import read_inputs
+    return with_parsed(source_records(read_inputs(spark, folder)))
+
+
+def load_incremental(spark: SparkSession, folder: str, groups: int = 3, out: str | None = None,
+                     stop_after: int | None = None) -> DataFrame:
+    """Loads the batch files in ``groups`` consecutive groups (file-name order)
+    onto the tables under ``out``, resuming after committed groups; returns
+    salestxn of all committed groups."""
+    from .plans.incremental import IncrementalState, load_in_groups
+    state = IncrementalState(spark, _out(spark, "incremental", out))
+    return load_in_groups(state, _parsed_records(spark, folder), groups, stop_after)
+
+
+def table_append(spark: SparkSession, folder: str, groups: int = 3, out: str | None = None
+                 ) -> DataFrame:
+    """Appends the salestxn rows of each file group, validated and matched by
+    column name, to one table; returns the table read back."""
+    from pyspark.sql import functions as F
+
+    from . import schemas
+    from .plans.incremental import file_groups
+    from .sources.tables import append_table, read_table
+    t = _normalized(spark, folder)[1]
+    path = f"{_out(spark, 'append', out)}/salestxn"
+    grouped = t.transactions.join(file_groups(t.records, groups), "src_file")
+    shuffled_order = list(reversed(schemas.SALESTXN.fieldNames()))
+    for g in range(1, groups + 1):
+        batch = grouped.where(F.col("group") == g).select(*shuffled_order)
+        append_table(batch, path, schemas.SALESTXN, "txnID")
+    return read_table(spark, path, schemas.SALESTXN)
+
+
+def fact_refresh_upsert(spark: SparkSession, folder: str, groups: int = 3,
+                        out: str | None = None, stop_after: int | None = None) -> DataFrame:
+    """Incremental load with a fact refresh after each group that replaces
+    only the touched months; returns rep_facts."""
+    from .plans.catalog import normalized
+    from .plans.incremental import IncrementalState, file_groups
+    from .plans.refresh import read_facts, refresh_months, touched_months
+    from pyspark.sql import functions as F
+    from .config import materialize
+    base = _out(spark, "refresh", out)
+    state = IncrementalState(spark, f"{base}/tables")
+    facts = IncrementalState(spark, f"{base}/facts_log")
+    reps = normalized(spark, folder)[1].reps
+    records = _parsed_records(spark, folder)
+    grouped = materialize(records.join(file_groups(records, groups), "src_file"))
+    ran = 0
+    for g in range(1, groups + 1):
+        if g in facts.committed_groups():
+            continue
+        if stop_after is not None and ran >= stop_after:
+            break
+        state.apply(g, grouped.where(F.col("group") == g).drop("group"))
+        refresh_months(state, reps, touched_months(state, g), f"{base}/facts")
+        spark.createDataFrame([(g, 0)], "group long, records long").write.mode("append") \
+            .parquet(f"{base}/facts_log/_committed")
+        ran += 1
+    return read_facts(spark, f"{base}/facts")[1]
