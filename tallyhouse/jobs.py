@@ -438,3 +438,85 @@ def fact_refresh_upsert(spark: SparkSession, folder: str, groups: int = 3,
             .parquet(f"{base}/facts_log/_committed")
         ran += 1
     return read_facts(spark, f"{base}/facts")[1]
+
+
+# ---------------------------------------------------------------- approximate and forecast
+
+def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.approx import approx_distinct_customers as run
+    w = _wh(spark, folder)
+    return run(w.calendar, w.tables.products)
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.approx import approx_amount_quantiles as run
+    w = _wh(spark, folder)
+    return run(w.calendar, w.tables.products)
+
+
+def approx_heavy_customers(spark: SparkSession, folder: str, phi: float = 0.01) -> DataFrame:
+    from .plans.approx import heavy_customers
+    w = _wh(spark, folder)
+    return heavy_customers(w.calendar, w.tables.customers, phi)
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str, horizon: int = 6) -> DataFrame:
+    from .plans.forecast import monthly_sales_forecast as run
+    return run(_wh(spark, folder).product_facts, horizon)
+
+
+# ---------------------------------------------------------------- report and whole project
+
+def sales_report_to(rf: DataFrame, out: str, k: int = DEFAULT_K) -> DataFrame:
+    """Stage three: writes the top reps per year, the monthly series and the
+    monthly summary from one read of the rep facts; returns the series."""
+    from .config import materialize
+    spark = rf.sparkSession
+    monthly = materialize(reports.monthly_sales(rf))
+    reports.top_reps_per_year(rf, k).write.mode("overwrite").parquet(f"{out}/top_reps_per_year")
+    series = (monthly.withColumn("date", reports.month_start("year", "month"))
+              .withColumn("label", reports.month_label("date")).orderBy("date"))
+    series.write.mode("overwrite").parquet(f"{out}/monthly_sales_series")
+    reports.summarize_months(monthly).write.mode("overwrite").parquet(
+        f"{out}/monthly_sales_summary")
+    return spark.read.parquet(f"{out}/monthly_sales_series").orderBy("date")
+
+
+def sales_report(spark: SparkSession, folder: str, out: str | None = None, k: int = DEFAULT_K
+                 ) -> DataFrame:
+    return sales_report_to(_wh(spark, folder).rep_facts, _out(spark, "report", out), k)
+
+
+def warehouse_end_to_end(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
+                         product: str | None = None, k: int = DEFAULT_K,
+                         out: str | None = None, jdbc_url: str | None = None,
+                         jdbc_options: dict | None = None) -> DataFrame:
+    """Load, fact build, optional publish, the four warehouse queries and the
+    report, each stage written before the next starts; returns the top reps
+    per year."""
+    from .plans.catalog import forget
+    from .plans.load import build_normalized
+    from .plans.publish import publish_facts, write_facts, write_normalized
+    from .plans.warehouse import product_facts, rep_facts, sales_calendar
+    from .sources.inputs import read_inputs
+    base = _out(spark, "warehouse", out)
+    forget(spark, folder)
+    tables = build_normalized(read_inputs(spark, folder))
+    written = write_normalized(tables, f"{base}/db")
+    calendar = sales_calendar(written["salestxn"])
+    pf, rf = write_facts(product_facts(calendar, written["products"], written["customers"]),
+                         rep_facts(calendar, written["products"], written["reps"]),
+                         f"{base}/facts")
+    if jdbc_url:
+        publish_facts(tables, pf, rf, jdbc_url, jdbc_options or {})
+    if product is None:
+        best = reports.best_selling_product(pf, year).first()
+        product = best.prodName if best else ""
+    for name, df in (("quarterly_sales", reports.quarterly_sales(pf, year)),
+                     ("quarterly_sales_for_product",
+                      reports.quarterly_sales_for_product(pf, year, product)),
+                     ("best_selling_product", reports.best_selling_product(pf, year)),
+                     ("sales_per_rep", reports.sales_per_rep(rf, year))):
+        df.write.mode("overwrite").parquet(f"{base}/queries/{name}")
+    sales_report_to(rf, f"{base}/report", k)
+    return spark.read.parquet(f"{base}/report/top_reps_per_year").orderBy("year", "rank")
