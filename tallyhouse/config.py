@@ -65,6 +65,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over the cores when a scan yields fewer partitions
+    than the cluster has cores (a small file in one row group).  Large inputs
+    already scan as many partitions and are returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for tables written by a job that was given no output location."""
     base = checkpoint_dir(spark)

@@ -137,8 +137,15 @@ def _normalized(spark: SparkSession, folder: str):
     return normalized(spark, folder)
 
 
-def load_reps(spark: SparkSession, folder: str) -> DataFrame:
-    return _normalized(spark, folder)[1].reps
+def load_reps(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Builds the rep dimension from the roster (validated before anything is
+    written), replaces the reps table under ``out`` and returns it read back."""
+    from . import schemas
+    from .plans.load import build_reps
+    from .sources.inputs import read_inputs
+    from .sources.tables import replace_table
+    reps = build_reps(read_inputs(spark, folder).rep_xml)
+    return replace_table(reps, f"{_out(spark, 'reps', out)}/reps", schemas.REPS)
 
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,9 +164,14 @@ def build_sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).calendar
 
 
-def invalid_records(spark: SparkSession, folder: str) -> DataFrame:
+def invalid_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes the rejects table (every record the load does not accept, with
+    the first failing check) under ``out`` and returns it read back."""
+    from . import schemas
     from .plans import audits
-    return audits.invalid_records(_normalized(spark, folder)[1])
+    from .sources.tables import replace_table
+    rejects = audits.invalid_records(_normalized(spark, folder)[1])
+    return replace_table(rejects, f"{_out(spark, 'rejects', out)}/rejects", schemas.REJECTS)
 
 
 def parse_sales_dates(spark: SparkSession, folder: str) -> DataFrame:

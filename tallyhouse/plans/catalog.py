@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..config import materialize
+from ..config import work_dir
 from ..sources.inputs import RawInputs, read_inputs
 from .load import NormalizedTables, build_normalized
+from .publish import write_facts
 from .warehouse import product_facts, rep_facts, sales_calendar
 
 
@@ -50,8 +51,10 @@ def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     if key not in _WAREHOUSE:
         raw, t = normalized(spark, folder)
         calendar = sales_calendar(t.salestxn)
-        pf = materialize(product_facts(calendar, t.products, t.customers))
-        rf = materialize(rep_facts(calendar, t.products, t.reps))
+        # Stored partitioned by year, so the reports' year filters prune files.
+        pf, rf = write_facts(product_facts(calendar, t.products, t.customers),
+                             rep_facts(calendar, t.products, t.reps),
+                             work_dir(spark, "facts"))
         _WAREHOUSE[key] = Warehouse(raw, t, calendar, pf, rf)
     return _WAREHOUSE[key]
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..config import spread
 from ..functions.parsing import parse_int, parse_us_date
 from ..schemas import RECORD_FIELDS
 from ..sources.inputs import RawInputs
@@ -27,7 +28,7 @@ def feed_records(txn_feed: DataFrame) -> DataFrame:
     """Distinct feed records.  Rows equal in (src_file, src_pos) are identical
     copies, so a plain ``distinct`` (a hash aggregate that drops copies before
     the shuffle) keeps exactly one row per record."""
-    return (txn_feed.distinct()
+    return (spread(txn_feed).distinct()
             .withColumnRenamed("file_modified", "modified_at")
             .withColumn("source", F.lit("feed"))
             .select(*RECORD_COLUMNS))

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.functions import pandas_udf
 
+from ..config import spread
 from ..functions.parsing import matches_glob
 from ..functions.shipping import ship_by_value
 
@@ -60,17 +61,6 @@ def well_formed(content: pd.Series) -> pd.Series:
     return content.map(_is_well_formed)
 
 
-def spread(docs: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound and a document is never split, so documents that
-    arrive in fewer scan partitions than the cluster has cores (a few large
-    rows in one Parquet row group) are dealt round-robin over the cores first.
-    Large inputs already scan as many partitions and are left as they are."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores)
-    return docs
-
-
 def select_documents(docs: DataFrame, pattern: str) -> DataFrame:
     """Documents whose whole file name matches the glob (case-sensitive)."""
     return spread(docs.where(matches_glob("file_name", pattern)))
