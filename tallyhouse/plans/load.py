@@ -74,8 +74,9 @@ def validate_roster(recs: DataFrame) -> None:
 
 def build_reps(rep_xml: DataFrame, pattern: str = ROSTER_PATTERN, validate: bool = True
                ) -> DataFrame:
-    """The rep dimension: one row per repID; identical repeated records once."""
-    recs = roster_records(rep_xml, pattern)
+    """The rep dimension: one row per repID; identical repeated records once.
+    The roster is parsed once; validation reads the parsed records."""
+    recs = materialize(roster_records(rep_xml, pattern))
     if validate:
         validate_roster(recs)
     return (recs.select("repID", "firstName", "lastName", "territory")
@@ -134,7 +135,7 @@ def build_normalized(raw: RawInputs, pattern: str = TXN_PATTERN,
     Malformed matching documents or a failing roster raise before any result
     exists.
     """
-    reps = materialize(build_reps(raw.rep_xml, roster_pattern))
+    reps = build_reps(raw.rep_xml, roster_pattern)
     parsed = materialize(with_parsed(source_records(raw, pattern)))
     numbered = number_accepted(parsed)
     rejected = parsed.where(~F.col("accepted")).withColumn("txnID", F.lit(None).cast("long"))
