@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F, types as T
 
-# A number: optional sign, digits with an optional fraction (or a bare fraction),
-# optional decimal exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A number: optional sign, ASCII digits with an optional fraction (or a bare
+# fraction), optional decimal exponent; surrounding white space allowed.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # A sale date: month/day/four-digit year at the start; anything after the year is ignored.
-US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?![0-9])"
+US_DATE_PATTERN = r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})(?![0-9])"
 
 _INT_MIN, _INT_MAX = -2147483648, 2147483647
 
@@ -33,9 +33,9 @@ def parse_int(c) -> Column:
     toward zero ('70.9' -> 70, '-12.9' -> -12, '1e3' -> 1000); any other text,
     and values outside the 32-bit range, give null.
     """
-    t = strip_spaces(c)
-    dec = t.try_cast(T.DecimalType(38, 18))
-    ok = t.rlike(NUMBER_PATTERN) & (dec > F.lit(_INT_MIN - 1)) & (dec < F.lit(_INT_MAX + 1))
+    c = _col(c)
+    dec = c.try_cast(T.DecimalType(38, 18))  # the cast itself ignores surrounding spaces
+    ok = c.rlike(NUMBER_PATTERN) & (dec > F.lit(_INT_MIN - 1)) & (dec < F.lit(_INT_MAX + 1))
     return F.when(ok, dec.cast("int")).cast("int")
 
 
@@ -43,12 +43,8 @@ def parse_us_date(c) -> Column:
     """The load's date rule: 'M/D/YYYY' (one or two digit month and day) at the
     start of the text, a real calendar date; trailing text such as a time is
     ignored.  Anything else gives null."""
-    c = _col(c)
-    m = F.regexp_extract(c, US_DATE_PATTERN, 1)
-    d = F.regexp_extract(c, US_DATE_PATTERN, 2)
-    y = F.regexp_extract(c, US_DATE_PATTERN, 3)
-    iso = F.concat_ws("-", y, m, d)
-    return F.when(c.rlike(US_DATE_PATTERN), F.try_to_date(iso, "yyyy-M-d"))
+    prefix = F.regexp_extract(_col(c), US_DATE_PATTERN, 1)
+    return F.when(prefix != "", F.try_to_date(prefix, "M/d/yyyy"))
 
 
 def strip_rep_prefix(c) -> Column:

@@ -17,7 +17,7 @@ _DATE = re.compile(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?![0-9])")
 def parse_int(text):
     if text is None:
         return None
-    t = text.strip()
+    t = text.strip(" \t\n\r\x0b\x0c")
     if not _NUM.match(t):
         return None
     try:
