@@ -81,6 +81,7 @@ def load(feed_rows, docs):
         if countries.get(r["cust"]) is None and r["country"] is not None:
             countries[r["cust"]] = r["country"]
         countries.setdefault(r["cust"], None)
+        r["txnID"] = len(salestxn) + 1
         salestxn.append({"txnID": len(salestxn) + 1, "prodID": products[r["prod"]],
                          "custID": customers[r["cust"]], "repID": r["rep_id"],
                          "date": r["parsed_date"], "qty": r["qty_value"],
