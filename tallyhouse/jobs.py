@@ -428,7 +428,7 @@ def fact_refresh_upsert(spark: SparkSession, folder: str, groups: int = 3,
     """Incremental load with a fact refresh after each group that replaces
     only the touched months; returns rep_facts."""
     from .plans.catalog import normalized
-    from .plans.incremental import IncrementalState, file_groups
+    from .plans.incremental import COMMITTED, IncrementalState, file_groups
     from .plans.refresh import read_facts, refresh_months, touched_months
     from pyspark.sql import functions as F
     from .config import materialize
@@ -446,7 +446,7 @@ def fact_refresh_upsert(spark: SparkSession, folder: str, groups: int = 3,
             break
         state.apply(g, grouped.where(F.col("group") == g).drop("group"))
         refresh_months(state, reps, touched_months(state, g), f"{base}/facts")
-        spark.createDataFrame([(g, 0)], "group long, records long").write.mode("append") \
+        spark.createDataFrame([(g, 0, 0, 0, 0)], COMMITTED).write.mode("append") \
             .parquet(f"{base}/facts_log/_committed")
         ran += 1
     return read_facts(spark, f"{base}/facts")[1]

@@ -43,14 +43,16 @@ def parse_date(text):
 
 
 def xml_records(docs):
-    """(src_file, src_pos, fields...) of matching documents, document order."""
+    """(src_file, src_pos, fields...) of matching documents, document order.
+    ``docs`` holds (name, content) or (name, content, modified_at)."""
     out = []
-    for name, content in docs:
+    for name, content, *modified in docs:
         if not fnmatch.fnmatchcase(name, "sales_txn_*.xml"):
             continue
         root = ET.fromstring(content)
         for pos, rec in enumerate([c for c in root], start=1):
-            row = {"src_file": name, "src_pos": pos}
+            row = {"src_file": name, "src_pos": pos,
+                   "modified_at": modified[0] if modified else None}
             for tag, col in zip(["date", "cust", "prod", "qty", "amount", "country", "repID"],
                                 FIELDS):
                 el = rec.find(tag)
@@ -59,13 +61,21 @@ def xml_records(docs):
     return out
 
 
-def load(feed_rows, docs):
-    """Returns (records, products, customers, salestxn) as lists of dicts."""
+def load(feed_rows, docs, arrival_order=False):
+    """Returns (records, products, customers, salestxn) as lists of dicts.
+
+    Records are taken in source order (file name, position), or with
+    ``arrival_order`` in (file modification time, file name, position)."""
     seen = {}
     for r in feed_rows:
-        seen[(r["src_file"], r["src_pos"])] = {k: r[k] for k in ["src_file", "src_pos"] + FIELDS}
+        row = {k: r[k] for k in ["src_file", "src_pos"] + FIELDS}
+        row["modified_at"] = r.get("file_modified")
+        seen[(r["src_file"], r["src_pos"])] = row
     records = list(seen.values()) + xml_records(docs)
-    records.sort(key=lambda r: (r["src_file"], r["src_pos"]))
+    if arrival_order:
+        records.sort(key=lambda r: (r["modified_at"], r["src_file"], r["src_pos"]))
+    else:
+        records.sort(key=lambda r: (r["src_file"], r["src_pos"]))
     products, customers, countries, salestxn = {}, {}, {}, []
     for r in records:
         r["parsed_date"] = parse_date(r["date"])
