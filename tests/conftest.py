@@ -1,13 +1,9 @@
 import os
 import tempfile
-from datetime import datetime
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse import schemas
-from tallyhouse.sources.inputs import RawInputs
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,14 +29,3 @@ def data_dir():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-T0 = datetime(2021, 1, 1)
-
-
-def make_inputs(spark, rosters, docs, feed=()):
-    """RawInputs from (file_name, content) roster and batch documents and feed rows."""
-    rep = spark.createDataFrame([(n, T0, c) for n, c in rosters], schemas.DOCUMENT)
-    txn = spark.createDataFrame([(n, T0, c) for n, c in docs], schemas.DOCUMENT)
-    fd = spark.createDataFrame(list(feed), schemas.FEED)
-    return RawInputs(rep, txn, fd)

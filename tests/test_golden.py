@@ -9,7 +9,7 @@ from tallyhouse.plans import reports
 from tallyhouse.plans.load import build_normalized
 from tallyhouse.plans.warehouse import product_facts, rep_facts, sales_calendar
 
-from conftest import make_inputs
+from made_inputs import make_inputs
 
 ROSTER = """<?xml version="1.0"?>
 <reps>
