@@ -66,11 +66,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal rows round-robin over the cores when a scan yields fewer partitions
-    than the cluster has cores (a small file in one row group).  Large inputs
-    already scan as many partitions and are returned unchanged."""
+    """Deal rows round-robin over the cores when the input is stored in fewer
+    files than the cluster has cores (a small table in one row group scans as
+    one partition).  Inputs of many files already scan in parallel and are
+    returned unchanged, so large inputs are never shuffled for this."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 

@@ -19,7 +19,8 @@ from ..functions.parsing import parse_roster_id
 from ..operators.dimensions import assign_keys, first_seen, first_value, lookup
 from ..operators.sequence import assign_sequence
 from ..sources.inputs import RawInputs
-from ..sources.xml import ROSTER_PATTERN, TXN_PATTERN, scan_roster
+from ..sources.xml import (ROSTER_PATTERN, TXN_PATTERN, require_well_formed, scan_roster,
+                           select_documents)
 from .records import source_order, source_records, with_parsed
 
 
@@ -47,10 +48,12 @@ class NormalizedTables:
 
 # ---------------------------------------------------------------- reps
 
-def roster_records(rep_xml: DataFrame, pattern: str | None = ROSTER_PATTERN) -> DataFrame:
+def roster_records(rep_xml: DataFrame, pattern: str | None = ROSTER_PATTERN,
+                   validate: bool = True) -> DataFrame:
     """Rep records of the roster documents (all documents when ``pattern`` is
     None) with ``repID`` parsed from rID."""
-    return scan_roster(rep_xml, pattern).withColumn("repID", parse_roster_id("rID"))
+    return (scan_roster(rep_xml, pattern, validate)
+            .withColumn("repID", parse_roster_id("rID")))
 
 
 def validate_roster(recs: DataFrame) -> None:
@@ -58,25 +61,26 @@ def validate_roster(recs: DataFrame) -> None:
     records share a repID."""
     missing = (F.col("rID").isNull() | F.col("repID").isNull() | F.col("firstName").isNull()
                | F.col("lastName").isNull() | F.col("territory").isNull())
-    bad = recs.agg(F.count_if(missing).alias("bad")).first()["bad"]
-    if bad:
-        raise LoadError(f"rep roster: {bad} record(s) with a missing value or non-integer rID")
-    conflicts = (recs.where(F.col("repID").isNotNull())
-                 .groupBy("repID")
-                 .agg(F.count_distinct(F.struct("firstName", "lastName", "territory"))
-                      .alias("versions"))
-                 .where("versions > 1"))
-    sample = conflicts.select("repID").limit(10).collect()
-    if sample:
-        ids = ", ".join(str(r.repID) for r in sample)
-        raise LoadError(f"rep roster: different records share repID {ids}")
-
-
-def build_reps(rep_xml: DataFrame, pattern: str = ROSTER_PATTERN, validate: bool = True
-               ) -> DataFrame:
+    per_id = (recs.groupBy("repID")
+              .agg(F.count_if(missing).alias("bad"),
+                   F.count_distinct(F.struct("firstName", "lastName", "territory"))
+                   .alias("versions")))
+    clash = (F.col("versions") > 1) & F.col("repID").isNotNull()
+    found = per_id.agg(F.sum("bad").alias("bad"), F.count_if(clash).alias("clashes"),
+                       F.min(F.when(clash, F.col("repID"))).alias("first")).first()
+    if found["bad"]:
+        raise LoadError(f"rep roster: {found['bad']} record(s) with a missing value or "
+                        "non-integer rID")
+    if found["clashes"]:
+        raise LoadError(f"rep roster: {found['clashes']} repID(s) shared by different "
+                        f"records, the first {found['first']}")
+
+
+def build_reps(rep_xml: DataFrame, pattern: str = ROSTER_PATTERN, validate: bool = True,
+               documents_checked: bool = False) -> DataFrame:
     """The rep dimension: one row per repID; identical repeated records once.
     The roster is parsed once; validation reads the parsed records."""
-    recs = materialize(roster_records(rep_xml, pattern))
+    recs = materialize(roster_records(rep_xml, pattern, validate and not documents_checked))
     if validate:
         validate_roster(recs)
     return (recs.select("repID", "firstName", "lastName", "territory")
@@ -135,14 +139,19 @@ def build_normalized(raw: RawInputs, pattern: str = TXN_PATTERN,
     Malformed matching documents or a failing roster raise before any result
     exists.
     """
-    reps = build_reps(raw.rep_xml, roster_pattern)
-    parsed = materialize(with_parsed(source_records(raw, pattern)))
+    # Every document the load reads is checked in one pass before any parsing.
+    docs = (select_documents(raw.rep_xml, roster_pattern)
+            .unionByName(select_documents(raw.txn_xml, pattern)))
+    require_well_formed(docs, "roster or batch")
+    reps = build_reps(raw.rep_xml, roster_pattern, documents_checked=True)
+    parsed = materialize(with_parsed(source_records(raw, pattern, validate=False)))
     numbered = number_accepted(parsed)
     rejected = parsed.where(~F.col("accepted")).withColumn("txnID", F.lit(None).cast("long"))
     records = numbered.unionByName(rejected)
     accepted = records.where("accepted")
-    products = materialize(build_products(accepted))
-    customers = materialize(build_customers(accepted))
+    # Both are numbered by assign_sequence, which already materializes them.
+    products = build_products(accepted)
+    customers = build_customers(accepted)
     transactions = materialize(resolve_keys(accepted, products, customers))
     return NormalizedTables(records, reps, products, customers, transactions,
                             rejects_of(records))
