@@ -532,3 +532,252 @@ def warehouse_end_to_end(spark: SparkSession, folder: str, year: int = DEFAULT_Y
         df.write.mode("overwrite").parquet(f"{base}/queries/{name}")
     sales_report_to(rf, f"{base}/report", k)
     return spark.read.parquet(f"{base}/report/top_reps_per_year").orderBy("year", "rank")
+
+
+# ---------------------------------------------------------------- single operations
+# Each applies one building block of the warehouse to the whole input tables,
+# so it can be inspected and timed on its own.
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the normalized tables, then reads salestxn back through Spark SQL
+    with its calendar columns (a stored table queried by SQL)."""
+    from .plans.catalog import normalized
+    from .plans.publish import write_normalized
+    from .config import work_dir
+    written = write_normalized(normalized(spark, folder)[1], work_dir(spark, "scan"))
+    view = f"salestxn_{abs(hash(folder)) % 10**8}"
+    written["salestxn"].createOrReplaceTempView(view)
+    return spark.sql(f"SELECT txnID, prodID, custID, repID, date, amount, "
+                     f"month(date) AS month, year(date) AS year FROM {view}")
+
+
+def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer regions as the product facts use them: country renamed to
+    region, the name dropped."""
+    customers = _normalized(spark, folder)[1].customers
+    return customers.withColumnsRenamed({"country": "region"}).drop("cust")
+
+
+def derive_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions with derived year, month and quarter columns."""
+    from pyspark.sql import functions as F
+
+    from .functions.parsing import quarter_label
+    tx = _normalized(spark, folder)[1].salestxn
+    return tx.withColumns({"year": F.year("date"), "month": F.month("date"),
+                           "quarter": quarter_label("date")})
+
+
+def filter_equals(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Product facts of one year."""
+    from pyspark.sql import functions as F
+    return _wh(spark, folder).product_facts.where(F.col("year") == year)
+
+
+def filter_conjunction(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
+                       product: str | None = None) -> DataFrame:
+    """Product facts of one year and one product (the year's best seller
+    unless a name is given)."""
+    from pyspark.sql import functions as F
+    pf = _wh(spark, folder).product_facts
+    if product is None:
+        best = reports.best_selling_product(pf, year).first()
+        product = best.prodName if best else ""
+    return pf.where((F.col("year") == year) & (F.col("prodName") == product))
+
+
+def fill_null_measure(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
+                      ) -> DataFrame:
+    """Every product with its total of ``year``; a product without sales that
+    year gets 0."""
+    from pyspark.sql import functions as F
+
+    from .functions.parsing import fill_zero
+    w = _wh(spark, folder)
+    totals = (w.product_facts.where(F.col("year") == year).groupBy("prodID")
+              .agg(F.sum("totalSold").alias("total_sold")))
+    return (w.tables.products.join(totals, "prodID", "left")
+            .select("prodID", F.col("prod").alias("prodName"),
+                    fill_zero("total_sold").cast("long").alias("total_sold")))
+
+
+def anti_join_new_members(spark: SparkSession, folder: str, groups: int = 3) -> DataFrame:
+    """Products and customers first delivered in the last of ``groups`` file
+    groups: the names of that group that no earlier group has."""
+    from pyspark.sql import functions as F
+
+    from .plans.incremental import file_groups
+    t = _normalized(spark, folder)[1]
+    acc = t.accepted.join(file_groups(t.records, groups), "src_file")
+    last, earlier = acc.where(F.col("group") == groups), acc.where(F.col("group") < groups)
+    out = None
+    for field in ("prod", "cust"):
+        new = (last.select(F.col(field).alias("name")).distinct()
+               .join(earlier.select(F.col(field).alias("name")), "name", "left_anti")
+               .withColumn("member", F.lit(field)))
+        out = new if out is None else out.unionByName(new)
+    return out.select("member", "name")
+
+
+def lookup_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted records with product and customer names swapped for their keys."""
+    return _normalized(spark, folder)[1].transactions
+
+
+def left_join_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly product-and-customer sums with the product name and customer
+    country joined on (unmatched sums kept)."""
+    return _wh(spark, folder).product_facts
+
+
+def left_join_cast_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rep-and-product sums, rep ID text cast to an integer, then rep
+    attributes joined on (orphans kept)."""
+    return _wh(spark, folder).rep_facts
+
+
+def max_key_or_zero(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest key in use per table (0 for an empty table): one row each
+    for salestxn, products and customers."""
+    from pyspark.sql import functions as F
+    t = _normalized(spark, folder)[1]
+    parts = [(t.salestxn, "salestxn", "txnID"), (t.products, "products", "prodID"),
+             (t.customers, "customers", "custID")]
+    out = None
+    for df, name, key in parts:
+        row = df.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("max_key")).select(
+            F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "max_key")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def first_value_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's first non-null country and the transaction it came from."""
+    from pyspark.sql import functions as F
+
+    from .operators.dimensions import first_value
+    acc = _normalized(spark, folder)[1].accepted
+    return (acc.groupBy("cust")
+            .agg(first_value("country", "txnID").alias("country"),
+                 F.min(F.when(F.col("country").isNotNull(), F.col("txnID"))).alias("from_txnID")))
+
+
+def group_sum_multi_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales summed over product, year, quarter, month and customer."""
+    from pyspark.sql import functions as F
+    cal = _wh(spark, folder).calendar
+    return (cal.groupBy("prodID", "year", "quarter", "month", "custID")
+            .agg(F.sum(F.col("amount").cast("long")).alias("totalSold")))
+
+
+def group_dependent_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Rep totals per year with the names and territory that the rep ID fixes."""
+    from pyspark.sql import functions as F
+    rf = _wh(spark, folder).rep_facts
+    return (rf.groupBy("year", "repID", "firstName", "lastName", "territory")
+            .agg(F.sum("totalSold").cast("long").alias("totalSold")))
+
+
+def assign_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-free keys for both dimensions in first-seen order."""
+    from pyspark.sql import functions as F
+    t = _normalized(spark, folder)[1]
+    return (t.products.select(F.lit("product").alias("dimension"),
+                              F.col("prodID").alias("key"), F.col("prod").alias("name"))
+            .unionByName(t.customers.select(F.lit("customer").alias("dimension"),
+                                            F.col("custID").alias("key"),
+                                            F.col("cust").alias("name"))))
+
+
+def assign_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive txnIDs across files: each accepted record's location and ID."""
+    acc = _normalized(spark, folder)[1].accepted
+    return acc.select("src_file", "src_pos", "source", "txnID")
+
+
+def sort_multi_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Rep totals per year sorted by year, then total descending, then repID
+    (nulls last), with their position in that order."""
+    from pyspark.sql import functions as F
+
+    from .operators.sequence import assign_sequence
+    g = group_dependent_columns(spark, folder)
+    order = [F.asc("year"), F.desc("totalSold"), F.asc_nulls_last("repID")]
+    return assign_sequence(g, order, "position").orderBy("position")
+
+
+def top_k(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The k products with the highest sales over all years."""
+    from pyspark.sql import functions as F
+    pf = _wh(spark, folder).product_facts
+    return (pf.groupBy("prodName").agg(F.sum("totalSold").cast("long").alias("total_sold"))
+            .orderBy(F.desc("total_sold"), F.asc("prodName")).limit(k))
+
+
+def union_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """All source records: distinct feed records and shredded XML batches in
+    one frame, duplicates of content kept."""
+    from .plans.records import RECORD_COLUMNS
+    return _normalized(spark, folder)[1].records.select(*RECORD_COLUMNS)
+
+
+def strip_id_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster rIDs with one leading 'r' removed."""
+    from .functions.parsing import strip_rep_prefix
+    from .plans.load import roster_records
+    from .sources.inputs import read_inputs
+    recs = roster_records(read_inputs(spark, folder).rep_xml)
+    return recs.select("rID", strip_rep_prefix("rID").alias("id_text"))
+
+
+def cast_to_integer(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct qty, amount and rep ID text with the integer the load's
+    number rule makes of it (null when none)."""
+    from pyspark.sql import functions as F
+
+    from .functions.parsing import parse_int
+    recs = _normalized(spark, folder)[1].records
+    out = None
+    for field in ("qty", "amount", "rep_id"):
+        part = (recs.where(F.col(field).isNotNull()).select(F.col(field).alias("raw")).distinct()
+                .select(F.lit(field).alias("field"), "raw", parse_int("raw").alias("value")))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def parse_us_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct sale-date text with the date it parses to (null when none)."""
+    from pyspark.sql import functions as F
+
+    from .functions.parsing import parse_us_date as rule
+    recs = _normalized(spark, folder)[1].records
+    return (recs.where(F.col("date").isNotNull()).select(F.col("date").alias("raw")).distinct()
+            .select("raw", rule("raw").alias("parsed")))
+
+
+def extract_year_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Year and month of every transaction date."""
+    from pyspark.sql import functions as F
+    tx = _normalized(spark, folder)[1].salestxn
+    return tx.select("txnID", "date", F.year("date").alias("year"), F.month("date").alias("month"))
+
+
+def quarter_label(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter label of every transaction date."""
+    from .functions.parsing import quarter_label as label
+    tx = _normalized(spark, folder)[1].salestxn
+    return tx.select("txnID", "date", label("date").alias("quarter"))
+
+
+def month_start_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The first day of every month with sales."""
+    from .functions.parsing import month_start
+    m = reports.monthly_sales(_wh(spark, folder).rep_facts)
+    return m.select("year", "month", month_start("year", "month").alias("date"))
+
+
+def month_label(spark: SparkSession, folder: str) -> DataFrame:
+    """'Mon YYYY' labels of every month with sales."""
+    from .functions.parsing import month_label as label, month_start
+    m = reports.monthly_sales(_wh(spark, folder).rep_facts)
+    return m.select("year", "month", label(month_start("year", "month")).alias("label"))
