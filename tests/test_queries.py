@@ -100,3 +100,21 @@ def test_heavy_customers(spark, folder):
             assert k in got
         if share < 0.009:
             assert k not in got
+
+
+def test_single_operations(spark, folder):
+    from pyspark.sql import functions as F
+    records = jobs.union_batches(spark, folder)
+    accepted = jobs.load_salestxn(spark, folder).count()
+    ids = sorted(r.txnID for r in jobs.assign_transaction_ids(spark, folder).collect())
+    assert ids == list(range(1, accepted + 1))
+    assert records.count() >= accepted
+    assert jobs.fill_null_measure(spark, folder).count() == jobs.load_products(spark, folder).count()
+    keys = {r.table_name: r.max_key for r in jobs.max_key_or_zero(spark, folder).collect()}
+    assert keys["salestxn"] == accepted
+    pos = [r.position for r in jobs.sort_multi_key(spark, folder).collect()]
+    assert pos == list(range(1, len(pos) + 1))
+    top = jobs.top_k(spark, folder, 3).collect()
+    assert [r.total_sold for r in top] == sorted((r.total_sold for r in top), reverse=True)
+    new = jobs.anti_join_new_members(spark, folder, 3)
+    assert new.where(F.col("member").isin("prod", "cust")).count() == new.count()
