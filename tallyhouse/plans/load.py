@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, functions as F
 from .. import schemas
 from ..config import materialize
 from ..functions.parsing import parse_roster_id
-from ..operators.dimensions import assign_keys, first_seen, first_value, lookup
+from ..operators.dimensions import (BROADCAST_MAX_ROWS, assign_keys, first_seen, first_value,
+                                    hot_keys, lookup)
 from ..operators.sequence import assign_sequence
 from ..sources.inputs import RawInputs
 from ..sources.xml import (ROSTER_PATTERN, TXN_PATTERN, require_well_formed, scan_roster,
@@ -110,12 +111,22 @@ def build_customers(numbered: DataFrame, start: int = 0) -> DataFrame:
             .select("custID", "cust", "country").to(schemas.CUSTOMERS))
 
 
-def resolve_keys(numbered: DataFrame, products: DataFrame, customers: DataFrame
-                 ) -> DataFrame:
+def resolve_keys(numbered: DataFrame, products: DataFrame, customers: DataFrame,
+                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Swap product and customer names for their keys.  The result keeps the
-    record's location (src_file, src_pos) next to the salestxn columns."""
-    with_prod = lookup(numbered, products, "prod")
-    with_cust = lookup(with_prod, customers.select("cust", "custID"), "cust")
+    record's location (src_file, src_pos) next to the salestxn columns.
+
+    Names that carry a large share of the records (a wholesale customer, a
+    best-selling product) are looked up through a broadcast of their few
+    dimension rows when the dimension itself is too large to broadcast."""
+    def heavy(name: str):
+        return lambda: hot_keys(numbered.groupBy(name).agg(F.count(F.lit(1)).alias("rows")),
+                                name)
+
+    with_prod = lookup(numbered, products, "prod", max_broadcast_rows=max_broadcast_rows,
+                       hot=heavy("prod"))
+    with_cust = lookup(with_prod, customers.select("cust", "custID"), "cust",
+                       max_broadcast_rows=max_broadcast_rows, hot=heavy("cust"))
     return with_cust.select(
         "txnID", "prodID", "custID", F.col("rep_id").alias("repID"),
         F.col("parsed_date").alias("date"), F.col("qty_value").alias("qty"),
@@ -149,9 +160,9 @@ def build_normalized(raw: RawInputs, pattern: str = TXN_PATTERN,
     rejected = parsed.where(~F.col("accepted")).withColumn("txnID", F.lit(None).cast("long"))
     records = numbered.unionByName(rejected)
     accepted = records.where("accepted")
-    # Both are numbered by assign_sequence, which already materializes them.
-    products = build_products(accepted)
-    customers = build_customers(accepted)
+    # Stored once: every later lookup and report reads them.
+    products = materialize(build_products(accepted))
+    customers = materialize(build_customers(accepted))
     transactions = materialize(resolve_keys(accepted, products, customers))
     return NormalizedTables(records, reps, products, customers, transactions,
                             rejects_of(records))

@@ -57,3 +57,13 @@ def test_rejects_partition_the_records(loaded):
     rejected = t.rejects.count()
     assert rejected + t.salestxn.count() == len(records)
     assert rejected == sum(1 for r in records if not r["accepted"])
+
+
+def test_hot_key_split_lookup_equals_broadcast(loaded):
+    from tallyhouse.plans.load import resolve_keys
+    t, _ = loaded
+    acc = t.accepted
+    cols = ["txnID", "prodID", "custID", "repID", "date", "qty", "amount"]
+    split = resolve_keys(acc, t.products, t.customers, max_broadcast_rows=0).select(*cols)
+    assert sorted(tuple(r) for r in split.collect()) == sorted(
+        tuple(r) for r in t.salestxn.select(*cols).collect())
