@@ -67,9 +67,14 @@ def append_table(batch: DataFrame, path: str, schema: T.StructType, key: str) ->
     ordered = batch.select(*schema.fieldNames()).to(schema)
     if _table_exists(spark, path):
         existing = spark.read.schema(schema).parquet(path).select(key)
-        clash = ordered.select(key).join(existing, key, "left_semi").limit(1).count()
-        if clash:
-            raise BatchRejected(f"{key} values already in the table")
+        # Keys normally grow batch by batch: comparing the ranges (one pruned
+        # column each) settles that without joining the batch to the table.
+        low = ordered.agg(F.min(key)).first()[0]
+        high = existing.agg(F.max(key)).first()[0]
+        if low is not None and high is not None and low <= high:
+            clash = ordered.select(key).join(existing, key, "left_semi").limit(1).count()
+            if clash:
+                raise BatchRejected(f"{key} values already in the table")
     ordered.write.mode("append").parquet(path)
     return read_table(spark, path, schema)
 
