@@ -148,3 +148,65 @@ def test_running_totals(spark, facts):
     got = [tuple(r) for r in jobs.running_monthly_totals(spark, folder).collect()]
     assert got == [tuple(int(v) for v in r) for r in
                    m[["year", "month", "totalSold", "ytd", "cumulative"]].itertuples(index=False)]
+
+
+def test_territory_quarter_and_rep_year(spark, facts):
+    folder, _, rf = facts
+    g = rf.groupby(["territory", "year", "quarter"], dropna=False).agg(
+        total_sold=("totalSold", "sum"), reps=("repID", "nunique")).reset_index()
+    cols = ["territory", "year", "quarter", "total_sold", "reps"]
+    assert _spark_rows(jobs.sales_by_territory_quarter(spark, folder), cols) == _rows(g, cols)
+    y = rf[rf["year"] == 2020].copy()
+    y["repID"] = y["repID"].astype("Int64")
+    s = y.groupby(["repID", "firstName", "lastName"], dropna=False)["totalSold"].sum()
+    want = sorted(((None if k[0] is pd.NA else int(k[0]),
+                    None if k[1] != k[1] else k[1], None if k[2] != k[2] else k[2], int(v))
+                   for k, v in s.items()), key=repr)
+    got = sorted((tuple(r) for r in jobs.sales_per_rep(spark, folder, 2020).collect()), key=repr)
+    assert got == want
+
+
+def test_customer_summaries(spark, facts):
+    folder = facts[0]
+    tx = jobs.load_salestxn(spark, folder).toPandas()
+    cu = jobs.load_customers(spark, folder).toPandas()
+    g = tx.groupby("custID").agg(first_date=("date", "min"), last_date=("date", "max"),
+                                 txns=("txnID", "size"), total_amount=("amount", "sum"),
+                                 distinct_products=("prodID", "nunique"),
+                                 distinct_reps=("repID", "nunique")).reset_index()
+    m = cu.merge(g, on="custID")
+    cols = ["custID", "cust", "country", "first_date", "last_date", "txns", "total_amount",
+            "distinct_products", "distinct_reps"]
+    assert _spark_rows(jobs.customer_lifetime_summary(spark, folder), cols) == _rows(m, cols)
+    cal = jobs.build_sales_calendar(spark, folder).toPandas()
+    import brute_force
+    cal["rep"] = [brute_force.parse_int(t) for t in cal["repID"]]
+    c = cal[cal["rep"].notna()]
+    r = c.groupby(["rep", "year"]).agg(customers=("custID", "nunique"), txns=("txnID", "size"),
+                                       amount=("amount", "sum")).reset_index()
+    r["rep"] = r["rep"].astype(int)
+    got = _spark_rows(jobs.rep_customer_reach(spark, folder),
+                      ["repID", "year", "customers", "txns", "amount"])
+    assert got == _rows(r, ["rep", "year", "customers", "txns", "amount"])
+
+
+def test_not_null_and_file_pattern(spark, facts):
+    import fnmatch
+    folder = facts[0]
+    import pyarrow.parquet as pq
+    feed = pq.read_table(os.path.join(folder, "txn_feed.parquet")).to_pandas()
+    docs = pq.read_table(os.path.join(folder, "txn_xml.parquet")).to_pandas()
+    got = {(r.file_name, r.source): r.seq
+           for r in jobs.xml_scan_file_pattern(spark, folder).collect()}
+    names = sorted({(n, "xml") for n in docs.file_name if fnmatch.fnmatchcase(n, "sales_txn_*.xml")}
+                   | {(n, "feed") for n in feed.src_file
+                      if fnmatch.fnmatchcase(n, "sales_txn_*.xml")})
+    assert got == {k: i for i, k in enumerate(names, start=1)}
+    rows = {(r.table_name, r.column_name): r.violations
+            for r in jobs.check_not_null(spark, folder).collect()}
+    assert set(rows) == {("salestxn", c) for c in
+                         ("prod", "cust", "rep_id", "date", "qty", "amount")} | {
+        ("customers", "country")} | {("reps", c) for c in
+                                     ("rID", "firstName", "lastName", "territory")}
+    rejects = jobs.invalid_records(spark, folder).count()
+    assert rows[("salestxn", "prod")] <= rejects
