@@ -21,11 +21,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_spaces(c) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
 def parse_int(c) -> Column:
     """The load's number rule: text to a 32-bit integer, or null.
 

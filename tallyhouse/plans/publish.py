@@ -58,7 +58,6 @@ def read_product_facts(spark: SparkSession, url: str, options: dict, num_partiti
 def write_normalized(t: NormalizedTables, folder: str) -> dict:
     """Write reps, products, customers, salestxn and rejects under ``folder``
     (each replaced), then check keys and required values of what was written."""
-    spark = t.products.sparkSession
     out = {
         "reps": replace_table(t.reps, f"{folder}/reps", schemas.REPS),
         "products": replace_table(t.products, f"{folder}/products", schemas.PRODUCTS),
@@ -67,7 +66,6 @@ def write_normalized(t: NormalizedTables, folder: str) -> dict:
         "rejects": replace_table(t.rejects, f"{folder}/rejects", schemas.REJECTS),
     }
     verify_written(out)
-    del spark
     return out
 
 

@@ -69,12 +69,19 @@ def select_documents(docs: DataFrame, pattern: str) -> DataFrame:
 def require_well_formed(docs: DataFrame, what: str) -> None:
     """Fail before anything is written when a document is not well-formed XML.
 
-    Only the names of bad documents (bounded by a small sample) reach the driver.
+    Every document is parsed by Spark's strict XML parser (an XPath test,
+    which raises on the first malformed document), so the check stays in the
+    JVM.  Only when it fails are the bad documents named, with the expat
+    check; at most a small sample of names reaches the driver.
     """
-    bad = docs.where(~well_formed("content")).select("file_name").limit(20).collect()
-    if bad:
-        names = ", ".join(sorted(r.file_name for r in bad))
-        raise MalformedDocumentError(f"{what}: not well-formed XML: {names}")
+    probe = F.sum(F.xpath_boolean("content", F.lit("true()")).cast("int"))
+    try:
+        docs.select(probe).collect()
+        return
+    except Exception:
+        bad = docs.where(~well_formed("content")).select("file_name").limit(20).collect()
+    names = ", ".join(sorted(r.file_name for r in bad)) or "(unnamed)"
+    raise MalformedDocumentError(f"{what}: not well-formed XML: {names}")
 
 
 def _children_schema(row_tag: str, children: list[str], attributes: list[str] = ()):
