@@ -27,7 +27,7 @@ _FILES = T.StructType([T.StructField("src_file", T.StringType()),
 
 
 def ingest_stream(spark: SparkSession, landing: str, tables: str, checkpoint: str,
-                  files_per_trigger: int = 16) -> DataFrame:
+                  files_per_trigger: int = 64) -> DataFrame:
     """Extend products, customers and salestxn (and rejects) under ``tables``
     with every landed batch file, numbering in arrival order; a file already
     ingested is ignored when it lands again.  Returns salestxn."""
@@ -70,7 +70,7 @@ MONTHLY = T.StructType([T.StructField("year", T.IntegerType()),
 
 
 def monthly_totals_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                          files_per_trigger: int = 16) -> DataFrame:
+                          files_per_trigger: int = 64) -> DataFrame:
     """Per (year, month) of the sale date: accepted records and their amount,
     kept current as files land.  Record identities seen before (redelivered
     rows, files landing again) are dropped by streaming de-duplication, and
@@ -93,7 +93,7 @@ def monthly_totals_stream(spark: SparkSession, landing: str, out: str, checkpoin
 # ---------------------------------------------------------------- de-duplication
 
 def dedup_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                 files_per_trigger: int = 16) -> DataFrame:
+                 files_per_trigger: int = 64) -> DataFrame:
     """Feed records emitted once per (src_file, src_pos), however late a copy
     lands; the state keeps every identity seen."""
     feed = read_landing(spark, landing, files_per_trigger).where(F.col("kind") == "feed")
@@ -117,7 +117,7 @@ _HIGH = T.StructType([T.StructField("batch", T.LongType()),
 
 
 def daily_totals_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                        delay_days: int = 35, files_per_trigger: int = 16) -> DataFrame:
+                        delay_days: int = 35, files_per_trigger: int = 64) -> DataFrame:
     """Daily totals of accepted records with a lateness cutoff: a file's
     records dated before (latest sale date of all earlier files - delay) are
     dropped and counted.  Files are taken in arrival order, also inside one
