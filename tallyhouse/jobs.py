@@ -781,3 +781,9 @@ def month_label(spark: SparkSession, folder: str) -> DataFrame:
     from .functions.parsing import month_label as label, month_start
     m = reports.monthly_sales(_wh(spark, folder).rep_facts)
     return m.select("year", "month", label(month_start("year", "month")).alias("label"))
+
+
+def territory_region_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sales per rep territory and customer region."""
+    w = _wh(spark, folder)
+    return reports.territory_region_sales(w.calendar, w.tables.customers, w.tables.reps)

@@ -250,3 +250,26 @@ def reconcile_fact_totals(calendar: DataFrame, pf: DataFrame, rf: DataFrame) ->
     return (out.withColumn("balanced", balanced)
             .select("year", "sales_rows", "sales_total", "product_facts_total",
                     "rep_facts_total", "balanced").orderBy("year"))
+
+
+def territory_region_sales(calendar: DataFrame, customers: DataFrame, reps: DataFrame
+                           ) -> DataFrame:
+    """Yearly sales per rep territory and customer region: where each
+    territory's reps actually sell.  Sums are taken per (rep ID text,
+    customer, year) first, so the dimension joins see one row per group;
+    orphan reps form the null territory and customers without a country the
+    null region."""
+    from ..functions.parsing import parse_int
+    from ..operators.dimensions import lookup
+    sums = (calendar.groupBy("repID", "custID", "year")
+            .agg(F.sum(F.col("amount").cast("long")).alias("amt"),
+                 F.count(F.lit(1)).alias("n"))
+            .withColumn("rep", parse_int("repID")))
+    with_region = lookup(sums, customers.select("custID", F.col("country").alias("region")),
+                         "custID")
+    with_territory = lookup(with_region.withColumnRenamed("rep", "repNo"),
+                            reps.select(F.col("repID").alias("repNo"), "territory"), "repNo")
+    return (with_territory.groupBy("territory", "region", "year")
+            .agg(F.sum("amt").cast("long").alias("total_sold"),
+                 F.sum("n").cast("long").alias("txns"),
+                 F.count_distinct("repNo").alias("reps")))

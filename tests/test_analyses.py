@@ -210,3 +210,23 @@ def test_not_null_and_file_pattern(spark, facts):
                                      ("rID", "firstName", "lastName", "territory")}
     rejects = jobs.invalid_records(spark, folder).count()
     assert rows[("salestxn", "prod")] <= rejects
+
+
+def test_territory_region_sales(spark, facts):
+    import brute_force
+    folder = facts[0]
+    cal = jobs.build_sales_calendar(spark, folder).toPandas()
+    cu = jobs.load_customers(spark, folder).toPandas()[["custID", "country"]]
+    reps = jobs.load_reps(spark, folder).toPandas()[["repID", "territory"]]
+    cal["rep"] = [brute_force.parse_int(t) for t in cal["repID"]]
+    m = cal.merge(cu, on="custID", how="left").merge(
+        reps.rename(columns={"repID": "rep"}), on="rep", how="left")
+    m["rep"] = m["rep"].astype("float")
+    g = m.groupby(["territory", "country", "year"], dropna=False).agg(
+        total_sold=("amount", "sum"), txns=("txnID", "size"), reps=("rep", "nunique"))
+    want = sorted(((None if k[0] != k[0] else k[0], None if k[1] != k[1] else k[1], k[2],
+                    int(v.total_sold), int(v.txns), int(v.reps)) for k, v in g.iterrows()),
+                  key=repr)
+    got = sorted((tuple(r) for r in jobs.territory_region_sales(spark, folder).select(
+        "territory", "region", "year", "total_sold", "txns", "reps").collect()), key=repr)
+    assert got == want
