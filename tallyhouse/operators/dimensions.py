@@ -58,7 +58,7 @@ def lookup(left: DataFrame, dim: DataFrame, on, how: str = "left",
     remaining rows are shuffled, so one key holding a large share of the rows
     never lands in a single task.
     """
-    small = dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    small = fits_broadcast(dim, max_broadcast_rows)
     if small:
         return left.join(F.broadcast(dim), on, how)
     if hot is None:
@@ -72,6 +72,18 @@ def lookup(left: DataFrame, dim: DataFrame, on, how: str = "left",
     return heavy.unionByName(light)
 
 
+_FITS: dict = {}
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``dim`` holds at most ``max_rows`` rows.  Counted once per
+    dimension plan (stored dimensions are joined several times)."""
+    key = (dim.semanticHash(), max_rows)
+    if key not in _FITS:
+        _FITS[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return _FITS[key]
+
+
 def hot_keys(members: DataFrame, key: str, rows: str = "rows",
              share: float = HOT_SHARE) -> DataFrame:
     """Key values whose row count exceeds ``share`` of all rows: at most
