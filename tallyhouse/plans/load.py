@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 from .. import schemas
 from ..config import materialize
 from ..functions.parsing import parse_roster_id
-from ..operators.dimensions import (BROADCAST_MAX_ROWS, assign_keys, first_seen, first_value,
+from ..operators.dimensions import (BROADCAST_MAX_ROWS, first_seen, first_value,
                                     hot_keys, lookup)
 from ..operators.sequence import assign_sequence
 from ..sources.inputs import RawInputs
@@ -95,20 +95,32 @@ def number_accepted(records: DataFrame, start: int = 0) -> DataFrame:
     return assign_sequence(records.where("accepted"), source_order(), "txnID", start=start)
 
 
-def build_products(numbered: DataFrame, start: int = 0) -> DataFrame:
-    members = first_seen(numbered, "prod", "txnID")
-    return assign_keys(members, "prodID", start).select("prodID", "prod").to(schemas.PRODUCTS)
-
-
 def customer_members(numbered: DataFrame) -> DataFrame:
     """Distinct customers with their first record and first non-null country."""
     return first_seen(numbered, "cust", "txnID",
                       extra=[first_value("country", "txnID").alias("country")])
 
 
-def build_customers(numbered: DataFrame, start: int = 0) -> DataFrame:
-    return (assign_keys(customer_members(numbered), "custID", start)
-            .select("custID", "cust", "country").to(schemas.CUSTOMERS))
+def build_dimensions(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Products and customers numbered in one pass: members of both kinds are
+    numbered together in (kind, first appearance) order, products first, and
+    customer keys are shifted down by the number of products.  One sort and
+    one write serve both dimensions."""
+    prods = first_seen(numbered, "prod", "txnID").select(
+        F.lit(0).alias("kind"), F.col("prod").alias("name"), "first_order",
+        F.lit(None).cast("string").alias("country"))
+    custs = customer_members(numbered).select(
+        F.lit(1).alias("kind"), F.col("cust").alias("name"), "first_order", "country")
+    both = materialize(assign_sequence(prods.unionByName(custs), ["kind", "first_order"], "seq"))
+    n_products = both.agg(F.count_if(F.col("kind") == 0)).first()[0]
+    products = (both.where(F.col("kind") == 0)
+                .select(F.col("seq").alias("prodID"), F.col("name").alias("prod"))
+                .to(schemas.PRODUCTS))
+    customers = (both.where(F.col("kind") == 1)
+                 .select((F.col("seq") - F.lit(n_products)).alias("custID"),
+                         F.col("name").alias("cust"), "country")
+                 .to(schemas.CUSTOMERS))
+    return products, customers
 
 
 def resolve_keys(numbered: DataFrame, products: DataFrame, customers: DataFrame,
@@ -160,9 +172,7 @@ def build_normalized(raw: RawInputs, pattern: str = TXN_PATTERN,
     rejected = parsed.where(~F.col("accepted")).withColumn("txnID", F.lit(None).cast("long"))
     records = numbered.unionByName(rejected)
     accepted = records.where("accepted")
-    # Stored once: every later lookup and report reads them.
-    products = materialize(build_products(accepted))
-    customers = materialize(build_customers(accepted))
+    products, customers = build_dimensions(accepted)
     transactions = materialize(resolve_keys(accepted, products, customers))
     return NormalizedTables(records, reps, products, customers, transactions,
                             rejects_of(records))
