@@ -11,7 +11,7 @@ partition its starting offset; those offsets are broadcast back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ..config import materialize
 
@@ -23,14 +23,15 @@ def assign_sequence(df: DataFrame, order: list, name: str, start=0,
     """Add ``name`` numbering the rows start+1, start+2, ... in ``order``.
 
     ``order`` must be a total order (unique keys) for the numbering to be
-    deterministic.  ``start`` is an int or a one-value Column expression
-    evaluated against a broadcast single-row frame (see ``offset_frame``).
-    The result is materialized.
+    deterministic.  ``start`` is the key before the first one.  The sorted,
+    tagged rows are materialized; the result adds the broadcast offsets to them.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    tagged = (df.repartitionByRange(n, *order_cols)
+    # Without an explicit count adaptive execution may merge small neighbouring
+    # ranges, which keeps them in order.
+    ranged = (df.repartitionByRange(num_partitions, *order_cols) if num_partitions
+              else df.repartitionByRange(*order_cols))
+    tagged = (ranged
               .sortWithinPartitions(*order_cols)
               .withColumn("_seq_tag", F.monotonically_increasing_id()))
     tagged = materialize(tagged)
@@ -40,7 +41,7 @@ def assign_sequence(df: DataFrame, order: list, name: str, start=0,
     offsets = counts.select("_seq_part",
                             F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_base"))
     row_in_part = F.col("_seq_tag").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    start_col = start if isinstance(start, Column) else F.lit(start)
+    start_col = F.lit(start)
     out = (tagged.join(F.broadcast(offsets), part == F.col("_seq_part"))
            .withColumn(name, (start_col + F.col("_seq_base") + row_in_part + 1).cast("long"))
            .drop("_seq_tag", "_seq_part", "_seq_base"))
