@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
 
 
 def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[pa.Array]:

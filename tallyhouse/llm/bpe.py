@@ -33,7 +33,7 @@ WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}++|\p{N}|[^\t-\r\x20\x85\p{Z}\p{L}\p{N}]++")
 END = 0xFF  # marks the end of a word; this byte never occurs in UTF-8
 NEVER = np.int64(1) << 40  # later than any merge
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000  # per process, to bound its memory
 
 
 def byte_characters() -> dict[str, int]:
@@ -51,9 +51,6 @@ class WordEncoder:
         vocab, suffix = model["model"]["vocab"], model["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.size = max([*vocab.values(), *self.special.values()]) + 1
-        self.names = [""] * self.size
-        for name, i in [*vocab.items(), *self.special.items()]:
-            self.names[i] = name
         self.specials = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self._read_merges(vocab, model["model"]["merges"])
         self._build_trie(vocab, suffix)
@@ -246,10 +243,6 @@ class WordEncoder:
                          + (b"" if special is None else special.to_bytes(4, "little"))
                          for words, special in t) for t in split]
 
-    def decode(self, ids: bytes | None) -> str:
-        """The tokens that packed ids stand for, separated by blanks."""
-        return " ".join(map(self.names.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
-
 
 @functools.lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
@@ -258,6 +251,15 @@ def word_encoder(path: str) -> WordEncoder:
         return WordEncoder(f.read())
 
 
+@functools.lru_cache(maxsize=2)
+def token_names(path: str) -> dict[int, str]:
+    """The written form of every token id of a vocabulary file."""
+    with open(path, encoding="utf-8") as f:
+        model = json.load(f)
+    return ({i: name for name, i in model["model"]["vocab"].items()}
+            | {t["id"]: t["content"] for t in model["added_tokens"]})
+
+
 def encode(text: Column, vocabulary: str) -> Column:
     """Token ids of a text column, without added start or end tokens.
 
@@ -268,20 +270,24 @@ def encode(text: Column, vocabulary: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = word_encoder(vocabulary)
         for texts in batches:
-            yield pa.array([packed for run in text_runs(texts)
-                            for packed in encoder.encode(run.to_pylist())], pa.binary())
+            for run in text_runs(texts):
+                yield pa.array(encoder.encode(run.to_pylist()), pa.binary())
 
     return ids(text)
 
 
 def decode(ids: Column, vocabulary: str) -> Column:
-    """The text that packed token ids stand for; null and empty values give an empty text."""
+    """The tokens that packed ids stand for, separated by blanks.
+
+    Null and empty values give an empty text.
+    """
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = word_encoder(vocabulary)
+        name = token_names(vocabulary).__getitem__
         for packed in batches:
-            yield pa.array([encoder.decode(one) for run in text_runs(packed)
-                            for one in run.to_pylist()], pa.string())
+            for run in text_runs(packed):
+                yield pa.array([" ".join(map(name, np.frombuffer(ids or b"", "<u4").tolist()))
+                                for ids in run.to_pylist()], pa.string())
 
     return texts(ids)
 
