@@ -22,10 +22,10 @@ def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[pa.Array]
         at = until
 
 
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts in a row, each followed by a line feed, and
+def text_bytes(texts: pa.Array, line_feeds: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, each followed by line feeds, and
     where each text starts, with the total length last.  Null counts as empty."""
-    ended = pc.binary_join_element_wise(pc.fill_null(texts, ""), "\n", "").cast(pa.large_string())
+    ended = pc.binary_join_element_wise(pc.fill_null(texts, ""), "\n" * line_feeds, "").cast(pa.large_string())
     offsets = np.frombuffer(ended.buffers()[1], np.int64)[ended.offset:ended.offset + len(ended) + 1]
     if not len(ended):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)

@@ -29,13 +29,15 @@ UNKNOWN = "und"
 
 
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that starts at each byte of the lower-cased texts, as 32-bit codes,
-    and where each text starts, with the total last.  Line feeds surround texts."""
-    data, starts = text_bytes(pc.utf8_lower(texts))
+    """The n-gram that starts at each byte of the texts, as 32-bit codes, and where
+    each text starts, with the total last.  Line feeds surround texts."""
+    data, starts = text_bytes(texts, N - 1)
     wide = np.concatenate([np.full(1, 10, np.uint8), data, np.full(N, 10, np.uint8)])
     codes = np.zeros(len(data), np.uint32)
     for i in range(N):
         codes |= wide[i:i + len(data)].astype(np.uint32) << np.uint32(8 * i)
+    for i in range(1, N - 1):  # these would reach into the next text
+        codes[starts[1:] - i] = 0x0A0A0A0A
     return codes, starts
 
 
@@ -71,7 +73,7 @@ class LanguageFilter:
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, the share of n-grams that the language contains."""
-        codes, starts = ngrams(texts)
+        codes, starts = ngrams(pc.utf8_lower(texts))
         spots = [cells(codes, probe) for probe in PROBES]
         total = np.maximum(np.diff(starts), 1)
         shares = np.zeros((len(texts), len(self.languages)))
@@ -93,7 +95,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
             for lang in pc.unique(batch["lang"]):
                 own = batch["text"].filter(pc.equal(batch["lang"], lang))
                 for run in text_runs(own):
-                    gram, n = np.unique(ngrams(run)[0], return_counts=True)
+                    gram, n = np.unique(ngrams(pc.utf8_lower(run))[0], return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang.as_py()] * len(gram), pa.string()),
                          pa.array(gram.astype(np.int64)), pa.array(n.astype(np.int64))],
