@@ -12,7 +12,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production session should carry; tests and the command line use them too.
@@ -50,32 +49,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a checkpoint folder the rows are written as a Parquet table in a fresh
-    sub-folder of it and read back: durable across lost executors, columnar,
-    and pruned to the columns each later use needs.  Without one the rows are
-    persisted (recomputed from lineage if an executor is lost).
+    The rows are written as a Parquet table in a fresh sub-folder of the checkpoint
+    folder and read back: durable across lost executors, columnar, and pruned to the
+    columns each later use needs.  On a cluster that names no such folder this fails:
+    rows recomputed after a loss could get other keys.
     """
     spark = df.sparkSession
-    if not checkpoint_dir(spark):
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.count()
-        return cached
     path = work_dir(spark, "stage")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows round-robin over the cores when the input is stored in fewer
-    files than the cluster has cores (a small table in one row group scans as
-    one partition).  Inputs of many files already scan in parallel and are
-    returned unchanged, so large inputs are never shuffled for this."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df
-
-
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for tables written by a job that was given no output location."""
     base = checkpoint_dir(spark)

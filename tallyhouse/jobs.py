@@ -302,8 +302,8 @@ def xml_sibling_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def xml_record_count(spark: SparkSession, folder: str) -> DataFrame:
     from .functions.parsing import matches_glob
     from .sources.inputs import read_inputs
-    from .sources.xml import TXN_PATTERN, record_counts, spread
-    counts = record_counts(spread(read_inputs(spark, folder).txn_xml))
+    from .sources.xml import TXN_PATTERN, deal_documents, record_counts
+    counts = record_counts(deal_documents(read_inputs(spark, folder).txn_xml))
     return counts.withColumn("matches", matches_glob("file_name", TXN_PATTERN))
 
 
@@ -347,12 +347,14 @@ def build_rep_facts(spark: SparkSession, folder: str, out: str | None = None) ->
     return replace_table(_wh(spark, folder).rep_facts, path, schemas.REP_FACTS, ["year"])
 
 
-def table_replace(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Writes salestxn as a table, replacing any earlier table at the location."""
+def table_replace(spark: SparkSession, folder: str, table: str = "salestxn",
+                  out: str | None = None) -> DataFrame:
+    """Replaces the named table by the salestxn rows, with their declared schema."""
     from . import schemas
-    from .sources.tables import replace_table
-    path = f"{_out(spark, 'replace', out)}/salestxn"
-    return replace_table(load_salestxn(spark, folder), path, schemas.SALESTXN)
+    from .config import work_dir
+    from .sources.tables import replace_catalog_table
+    path = out or work_dir(spark, "replace")
+    return replace_catalog_table(load_salestxn(spark, folder), table, schemas.SALESTXN, path)
 
 
 def in_memory_database(name: str = "warehouse") -> tuple[str, dict]:
@@ -428,27 +430,24 @@ def fact_refresh_upsert(spark: SparkSession, folder: str, groups: int = 3,
     """Incremental load with a fact refresh after each group that replaces
     only the touched months; returns rep_facts."""
     from .plans.catalog import normalized
-    from .plans.incremental import COMMITTED, IncrementalState, file_groups
+    from .plans.incremental import COMMITTED, IncrementalState, split_new_files
     from .plans.refresh import read_facts, refresh_months, touched_months
-    from pyspark.sql import functions as F
-    from .config import materialize
     base = _out(spark, "refresh", out)
     state = IncrementalState(spark, f"{base}/tables")
     facts = IncrementalState(spark, f"{base}/facts_log")
     reps = normalized(spark, folder)[1].reps
-    records = _parsed_records(spark, folder)
-    grouped = materialize(records.join(file_groups(records, groups), "src_file"))
-    ran = 0
-    for g in range(1, groups + 1):
-        if g in facts.committed_groups():
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        state.apply(g, grouped.where(F.col("group") == g).drop("group"))
-        refresh_months(state, reps, touched_months(state, g), f"{base}/facts")
-        spark.createDataFrame([(g, 0, 0, 0, 0)], COMMITTED).write.mode("append") \
-            .parquet(f"{base}/facts_log/_committed")
-        ran += 1
+
+    def refresh() -> None:
+        """Bring the facts up to every committed group, also those of a stopped run."""
+        for g in sorted(state.committed_groups() - facts.committed_groups()):
+            refresh_months(state, reps, touched_months(state, g), f"{base}/facts")
+            spark.createDataFrame([(g, 0, 0, 0, 0)], COMMITTED).write.mode("append") \
+                .parquet(f"{base}/facts_log/_committed")
+
+    refresh()
+    for part in split_new_files(state, _parsed_records(spark, folder), groups)[:stop_after]:
+        state.apply(part)
+        refresh()
     return read_facts(spark, f"{base}/facts")[1]
 
 

@@ -1,5 +1,5 @@
-"""Dimension building blocks: first-seen members, gap-free keys, first value
-per key, and key lookups with a size-checked broadcast."""
+"""Dimension building blocks: first-seen members, gap-free keys and first value
+per key."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from .sequence import assign_sequence
 
-# A lookup side is broadcast only when it holds at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
-
-
 def first_seen(records: DataFrame, name: str, order: str, extra: list[Column] = ()
                ) -> DataFrame:
     """Distinct non-null values of ``name`` with the smallest ``order`` value at
@@ -38,55 +34,3 @@ def assign_keys(members: DataFrame, key: str, start: int = 0, order: str = "firs
 def max_key(table: DataFrame, key: str) -> int:
     """Highest key in use, or 0 for an empty table."""
     return int(table.agg(F.coalesce(F.max(key), F.lit(0))).first()[0])
-
-
-# A key is hot when it carries more than this share of the rows being joined;
-# there are at most 1 / HOT_SHARE such keys, so their dimension rows always
-# fit a broadcast.
-HOT_SHARE = 0.001
-
-
-def lookup(left: DataFrame, dim: DataFrame, on, how: str = "left",
-           max_broadcast_rows: int = BROADCAST_MAX_ROWS, hot=None) -> DataFrame:
-    """Join ``left`` to a dimension, broadcasting the dimension only after
-    checking its row count.
-
-    A larger dimension joins by shuffle.  When ``hot`` names the heavy key
-    values (a frame of the ``on`` column(s), at most 1 / HOT_SHARE rows, or a
-    function returning one, called only when needed), rows
-    with those keys join a broadcast of just their dimension rows and only the
-    remaining rows are shuffled, so one key holding a large share of the rows
-    never lands in a single task.
-    """
-    small = fits_broadcast(dim, max_broadcast_rows)
-    if small:
-        return left.join(F.broadcast(dim), on, how)
-    if hot is None:
-        return left.join(dim, on, how)
-    keys = [on] if isinstance(on, str) else list(on)
-    hot = hot() if callable(hot) else hot
-    hot = F.broadcast(hot.select(*keys).distinct())
-    hot_dim = F.broadcast(dim.join(hot, keys, "left_semi"))
-    heavy = left.join(hot, keys, "left_semi").join(hot_dim, keys, how)
-    light = left.join(hot, keys, "left_anti").join(dim, keys, how)
-    return heavy.unionByName(light)
-
-
-_FITS: dict = {}
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``dim`` holds at most ``max_rows`` rows.  Counted once per
-    dimension plan (stored dimensions are joined several times)."""
-    key = (dim.semanticHash(), max_rows)
-    if key not in _FITS:
-        _FITS[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return _FITS[key]
-
-
-def hot_keys(members: DataFrame, key: str, rows: str = "rows",
-             share: float = HOT_SHARE) -> DataFrame:
-    """Key values whose row count exceeds ``share`` of all rows: at most
-    1 / share of them."""
-    total = members.agg(F.sum(rows)).first()[0] or 0
-    return members.where(F.col(rows) > share * total).select(key)

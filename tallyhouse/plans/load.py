@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 from .. import schemas
 from ..config import materialize
 from ..functions.parsing import parse_roster_id
-from ..operators.dimensions import (BROADCAST_MAX_ROWS, first_seen, first_value,
-                                    hot_keys, lookup)
+from ..operators.dimensions import first_seen, first_value
 from ..operators.sequence import assign_sequence
 from ..sources.inputs import RawInputs
 from ..sources.xml import (ROSTER_PATTERN, TXN_PATTERN, require_well_formed, scan_roster,
@@ -123,22 +122,14 @@ def build_dimensions(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
     return products, customers
 
 
-def resolve_keys(numbered: DataFrame, products: DataFrame, customers: DataFrame,
-                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def resolve_keys(numbered: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Swap product and customer names for their keys.  The result keeps the
     record's location (src_file, src_pos) next to the salestxn columns.
 
-    Names that carry a large share of the records (a wholesale customer, a
-    best-selling product) are looked up through a broadcast of their few
-    dimension rows when the dimension itself is too large to broadcast."""
-    def heavy(name: str):
-        return lambda: hot_keys(numbered.groupBy(name).agg(F.count(F.lit(1)).alias("rows")),
-                                name)
-
-    with_prod = lookup(numbered, products, "prod", max_broadcast_rows=max_broadcast_rows,
-                       hot=heavy("prod"))
-    with_cust = lookup(with_prod, customers.select("cust", "custID"), "cust",
-                       max_broadcast_rows=max_broadcast_rows, hot=heavy("cust"))
+    Spark broadcasts a dimension that is small enough; otherwise adaptive execution
+    splits the partitions of names that carry a large share of the records."""
+    with_prod = numbered.join(products, "prod", "left")
+    with_cust = with_prod.join(customers.select("cust", "custID"), "cust", "left")
     return with_cust.select(
         "txnID", "prodID", "custID", F.col("rep_id").alias("repID"),
         F.col("parsed_date").alias("date"), F.col("qty_value").alias("qty"),

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.parsing import month_label, month_start
 from ..functions.text import fold_case_and_accents, fold_name_and_accents
-from ..operators.dimensions import lookup
 
 
 def _total(col: str = "totalSold", alias: str = "total_sold"):
@@ -39,7 +38,7 @@ def quarterly_sales_for_product_ci(pf: DataFrame, year: int, product: str) -> Da
     of_year = pf.where(F.col("year") == year)
     names = (of_year.select("prodName").distinct()
              .where(fold_case_and_accents("prodName") == F.lit(fold_name_and_accents(product))))
-    return (lookup(of_year, names, "prodName", how="left_semi")
+    return (of_year.join(names, "prodName", "left_semi")
             .groupBy("quarter").agg(_total()).orderBy("quarter"))
 
 
@@ -260,15 +259,14 @@ def territory_region_sales(calendar: DataFrame, customers: DataFrame, reps: Data
     orphan reps form the null territory and customers without a country the
     null region."""
     from ..functions.parsing import parse_int
-    from ..operators.dimensions import lookup
     sums = (calendar.groupBy("repID", "custID", "year")
             .agg(F.sum(F.col("amount").cast("long")).alias("amt"),
                  F.count(F.lit(1)).alias("n"))
             .withColumn("rep", parse_int("repID")))
-    with_region = lookup(sums, customers.select("custID", F.col("country").alias("region")),
-                         "custID")
-    with_territory = lookup(with_region.withColumnRenamed("rep", "repNo"),
-                            reps.select(F.col("repID").alias("repNo"), "territory"), "repNo")
+    with_region = sums.join(customers.select("custID", F.col("country").alias("region")),
+                            "custID", "left")
+    with_territory = with_region.withColumnRenamed("rep", "repNo").join(
+        reps.select(F.col("repID").alias("repNo"), "territory"), "repNo", "left")
     return (with_territory.groupBy("territory", "region", "year")
             .agg(F.sum("amt").cast("long").alias("total_sold"),
                  F.sum("n").cast("long").alias("txns"),

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from .. import schemas
 from ..functions.parsing import fill_zero, parse_int, quarter_label
-from ..operators.dimensions import lookup
 
 
 def sales_calendar(salestxn: DataFrame) -> DataFrame:
@@ -28,9 +27,9 @@ def product_facts(calendar: DataFrame, products: DataFrame, customers: DataFrame
     customer's country as region; the customer key itself is not kept."""
     sums = (calendar.groupBy("prodID", "year", "quarter", "month", "custID")
             .agg(F.sum(F.col("amount").cast("long")).alias("totalSold")))
-    named = lookup(sums, products.select("prodID", F.col("prod").alias("prodName")), "prodID")
-    regioned = lookup(named, customers.select("custID", F.col("country").alias("region")),
-                      "custID")
+    named = sums.join(products.select("prodID", F.col("prod").alias("prodName")), "prodID", "left")
+    regioned = named.join(customers.select("custID", F.col("country").alias("region")),
+                          "custID", "left")
     return (regioned.withColumn("totalSold", fill_zero("totalSold"))
             .select("prodID", "prodName", "year", "quarter", "month", "region", "totalSold")
             .to(schemas.PRODUCT_FACTS))
@@ -43,8 +42,8 @@ def rep_facts(calendar: DataFrame, products: DataFrame, reps: DataFrame) -> Data
     sums = (calendar.groupBy("repID", "year", "quarter", "month", "prodID")
             .agg(F.sum(F.col("amount").cast("long")).alias("totalSold"))
             .withColumn("repID", parse_int("repID")))
-    named = lookup(sums, products.select("prodID", F.col("prod").alias("prodName")), "prodID")
-    with_reps = lookup(named, reps, "repID")
+    named = sums.join(products.select("prodID", F.col("prod").alias("prodName")), "prodID", "left")
+    with_reps = named.join(reps, "repID", "left")
     return (with_reps.withColumn("totalSold", fill_zero("totalSold"))
             .select("repID", "firstName", "lastName", "territory", "year", "quarter", "month",
                     "prodName", "totalSold")

@@ -15,6 +15,8 @@ def replace_table(df: DataFrame, path: str, schema: T.StructType,
     """Write ``df`` as the table at ``path`` with the declared schema, dropping
     whatever an earlier run left there; returns the table read back."""
     writer = df.select(*schema.fieldNames()).to(schema).write.mode("overwrite")
+    # Whatever the session says, partitions that are not written again must go.
+    writer = writer.option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -27,11 +29,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def replace_catalog_table(df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
-    """The same for a catalog table: ``DROP TABLE IF EXISTS``, then create it."""
+def replace_catalog_table(df: DataFrame, name: str, schema: T.StructType, path: str) -> DataFrame:
+    """Store ``df`` in the new folder ``path`` and make it the table ``name``, whatever
+    columns an earlier table of that name had."""
     spark = df.sparkSession
+    df.select(*schema.fieldNames()).to(schema).write.parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.select(*schema.fieldNames()).to(schema).write.format("parquet").saveAsTable(name)
+    spark.catalog.createTable(name, path, "parquet")
     return spark.table(name)
 
 

@@ -22,7 +22,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.functions import pandas_udf
 
-from ..config import spread
 from ..functions.parsing import matches_glob
 from ..functions.shipping import ship_by_value
 
@@ -61,9 +60,15 @@ def well_formed(content: pd.Series) -> pd.Series:
     return content.map(_is_well_formed)
 
 
+def deal_documents(docs: DataFrame) -> DataFrame:
+    """Documents dealt out by name: parsing them costs far more than moving them,
+    and a table may hold many in one block."""
+    return docs.repartition("file_name")
+
+
 def select_documents(docs: DataFrame, pattern: str) -> DataFrame:
     """Documents whose whole file name matches the glob (case-sensitive)."""
-    return spread(docs.where(matches_glob("file_name", pattern)))
+    return deal_documents(docs.where(matches_glob("file_name", pattern)))
 
 
 def require_well_formed(docs: DataFrame, what: str) -> None:
@@ -74,14 +79,20 @@ def require_well_formed(docs: DataFrame, what: str) -> None:
     JVM.  Only when it fails are the bad documents named, with the expat
     check; at most a small sample of names reaches the driver.
     """
-    probe = F.sum(F.xpath_boolean("content", F.lit("true()")).cast("int"))
+    # The parser gives null for a null or empty text.
+    blank = F.count_if(F.xpath_boolean("content", F.lit("true()")).isNull())
+    failure = None
     try:
-        docs.select(probe).collect()
-        return
-    except Exception:
-        bad = docs.where(~well_formed("content")).select("file_name").limit(20).collect()
-    names = ", ".join(sorted(r.file_name for r in bad)) or "(unnamed)"
-    raise MalformedDocumentError(f"{what}: not well-formed XML: {names}")
+        if not docs.select(blank).first()[0]:
+            return
+    except Exception as error:
+        failure = error
+    bad = docs.where(~well_formed("content")).select("file_name")
+    count = bad.count()
+    if not count:  # something else went wrong
+        raise failure
+    names = ", ".join(sorted(str(r.file_name) for r in bad.limit(20).collect()))
+    raise MalformedDocumentError(f"{what}: {count} not well-formed XML, such as: {names}")
 
 
 def _children_schema(row_tag: str, children: list[str], attributes: list[str] = ()):
@@ -123,9 +134,12 @@ def scan_roster(rep_xml: DataFrame, pattern: str | None = None, validate: bool =
                 ) -> DataFrame:
     """Rep records: file_name, pos, rID (as written) and the first text of
     firstName, lastName and territory."""
-    docs = spread(rep_xml) if pattern is None else select_documents(rep_xml, pattern)
+    docs = deal_documents(rep_xml) if pattern is None else select_documents(rep_xml, pattern)
     if validate:
         require_well_formed(docs, "rep roster")
+    strange = docs.where(F.xpath_boolean("content", F.lit("/*/*[name() != 'rep']"))).select("file_name")
+    if found := strange.first():
+        raise ValueError(f"rep roster {found.file_name}: the root has children other than <rep>")
     return shred_records(docs, "rep", [(c, c) for c in ROSTER_CHILDREN], attributes=["rID"],
                          keep=["file_name", "modified_at"]).drop("modified_at")
 
@@ -135,10 +149,13 @@ def descendant_values(docs: DataFrame, tag: str) -> DataFrame:
     document order) and its text (empty text for an empty element)."""
     if not tag.replace("_", "").replace("-", "").isalnum():
         raise ValueError(f"not an element name: {tag!r}")
-    path = F.lit(f"//{tag}/text() | //{tag}[not(text())]")
-    values = docs.select("file_name", F.posexplode(F.xpath("content", path)).alias("_p", "value"))
-    return values.select("file_name", (F.col("_p") + 1).cast("long").alias("ord"),
-                         F.coalesce("value", F.lit("")).alias("value"))
+
+    @pandas_udf(_A)
+    def texts(content: pd.Series) -> pd.Series:
+        return content.map(lambda text: ["".join(e.itertext()) for e in ET.fromstring(text).iter(tag)])
+
+    values = docs.select("file_name", F.posexplode(texts("content")).alias("_p", "value"))
+    return values.select("file_name", (F.col("_p") + 1).cast("long").alias("ord"), "value")
 
 
 def record_counts(docs: DataFrame) -> DataFrame:

@@ -22,17 +22,12 @@ def _run(query_builder, checkpoint: str) -> None:
 
 # ---------------------------------------------------------------- ingest
 
-_FILES = T.StructType([T.StructField("src_file", T.StringType()),
-                       T.StructField("batch", T.LongType())])
-
-
 def ingest_stream(spark: SparkSession, landing: str, tables: str, checkpoint: str,
                   files_per_trigger: int = 64) -> DataFrame:
     """Extend products, customers and salestxn (and rejects) under ``tables``
     with every landed batch file, numbering in arrival order; a file already
     ingested is ignored when it lands again.  Returns salestxn."""
     state = IncrementalState(spark, tables)
-    files_path = f"{tables}/_files"
 
     def process(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
@@ -41,11 +36,7 @@ def ingest_stream(spark: SparkSession, landing: str, tables: str, checkpoint: st
         require_well_formed(docs.where(F.col("file_name").rlike(r"^sales_txn_.*\.xml$")),
                             "transaction batch")
         records = with_parsed(landed_records(batch).distinct())
-        seen = _seen_files(spark, files_path, state)
-        fresh = records.join(seen, "src_file", "left_anti") if seen is not None else records
-        state.apply(epoch + 1, fresh, order=arrival_order())
-        (fresh.select("src_file").distinct().withColumn("batch", F.lit(epoch + 1).cast("long"))
-         .write.mode("append").parquet(files_path))
+        state.apply(records, order=arrival_order())
         batch.unpersist()
 
     _run(read_landing(spark, landing, files_per_trigger).writeStream.foreachBatch(process),
@@ -53,14 +44,6 @@ def ingest_stream(spark: SparkSession, landing: str, tables: str, checkpoint: st
     return state.transactions()
 
 
-def _seen_files(spark, path: str, state: IncrementalState):
-    if not state._exists("_files"):
-        return None
-    done = sorted(state.committed_groups())
-    return (read_table(spark, path, _FILES).where(F.col("batch").isin(done))
-            .select("src_file").distinct())
-
-
 # ---------------------------------------------------------------- monthly totals
 
 MONTHLY = T.StructType([T.StructField("year", T.IntegerType()),

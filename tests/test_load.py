@@ -59,11 +59,15 @@ def test_rejects_partition_the_records(loaded):
     assert rejected == sum(1 for r in records if not r["accepted"])
 
 
-def test_hot_key_split_lookup_equals_broadcast(loaded):
+def test_key_lookup_without_broadcasts(spark, loaded):
     from tallyhouse.plans.load import resolve_keys
     t, _ = loaded
-    acc = t.accepted
     cols = ["txnID", "prodID", "custID", "repID", "date", "qty", "amount"]
-    split = resolve_keys(acc, t.products, t.customers, max_broadcast_rows=0).select(*cols)
-    assert sorted(tuple(r) for r in split.collect()) == sorted(
-        tuple(r) for r in t.salestxn.select(*cols).collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        shuffled = resolve_keys(t.accepted, t.products, t.customers).select(*cols)
+        rows = sorted(tuple(r) for r in shuffled.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows == sorted(tuple(r) for r in t.salestxn.select(*cols).collect())
