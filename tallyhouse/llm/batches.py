@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18  # what is computed from a run takes many times its size
 
 
 def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[pa.Array]:
@@ -20,6 +20,8 @@ def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[pa.Array]
         until = max(at + 1, int(np.searchsorted(ends, before + run_bytes, "right")))
         yield texts.slice(at, until - at)
         at = until
+    # Workers outlive their tasks; what they hold on to would be missing elsewhere.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array, line_feeds: int = 1) -> tuple[np.ndarray, np.ndarray]:

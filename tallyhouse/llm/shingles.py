@@ -20,7 +20,7 @@ def mix(h: np.ndarray, factor: int = 0xBF58476D1CE4E5B9) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=2)
 def powers(base: int, length: int) -> np.ndarray:
     steps = np.full(length, base, np.uint64)
     steps[0] = 1
@@ -33,7 +33,7 @@ def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     Words are runs of anything but blanks and the control characters 9 to 13.
     Texts are laid out as by ``text_bytes``.
     """
-    room = 1 << max(20, int(len(data)).bit_length())
+    room = 1 << max(19, int(len(data)).bit_length())
     solid = (data != 32) & ((data < 9) | (data > 13))
     edges = np.flatnonzero(np.diff(solid, prepend=False, append=False))
     first, last = edges[::2], edges[1::2]
