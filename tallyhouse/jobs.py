@@ -313,6 +313,58 @@ def xml_malformed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return malformed_documents(read_inputs(spark, folder))
 
 
+# ---------------------------------------------------------------- rosters over time, buying patterns
+
+def _dated_rosters(spark: SparkSession, folder: str) -> DataFrame:
+    from .config import table_path
+    from .plans.rosters import dated_rosters
+    return dated_rosters(spark.read.parquet(table_path(folder, "rep_history")))
+
+
+def rep_territory_moves(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.rosters import territory_moves
+    return territory_moves(_dated_rosters(spark, folder))
+
+
+def territory_sales_at_sale_date(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.rosters import territory_sales_at_sale_date as run
+    return run(load_salestxn(spark, folder), _dated_rosters(spark, folder))
+
+
+def rep_cross_territory_share(spark: SparkSession, folder: str, min_share: float = 0.05
+                              ) -> DataFrame:
+    from .plans.patterns import rep_cross_territory_share as run
+    t = _normalized(spark, folder)[1]
+    return run(t.salestxn, t.customers, t.reps, min_share)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.patterns import customer_retention as run
+    return run(load_salestxn(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.patterns import products_bought_together as run
+    t = _normalized(spark, folder)[1]
+    return run(t.salestxn, t.products)
+
+
+def unusual_prices(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
+    from .plans.patterns import unusual_prices as run
+    t = _normalized(spark, folder)[1]
+    return run(t.salestxn, t.products, factor)
+
+
+def merge_name_variants(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes products, customers and salestxn with one key for all spellings of a
+    name under ``out`` and returns the transactions read back."""
+    from .plans.variants import merge_name_variants as run
+    from .sources.tables import replace_table
+    base = _out(spark, "merged", out)
+    tables = zip(("products", "customers", "salestxn"), run(_normalized(spark, folder)[1]))
+    return [replace_table(df, f"{base}/{name}", df.schema) for name, df in tables][-1]
+
+
 # ---------------------------------------------------------------- jobs that write tables
 
 def _out(spark: SparkSession, label: str, out: str | None) -> str:
@@ -347,6 +399,32 @@ def build_rep_facts(spark: SparkSession, folder: str, out: str | None = None) ->
     return replace_table(_wh(spark, folder).rep_facts, path, schemas.REP_FACTS, ["year"])
 
 
+def load_xml_folder(spark: SparkSession, folder: str, roster: str = "rep_roster*.xml",
+                    batches: str | list[str] = "sales_txn_*.xml", out: str | None = None
+                    ) -> DataFrame:
+    """Loads the XML files of a folder into the named tables reps, products, customers
+    and salestxn, stored with the rejected records in the new folder ``out``; returns
+    salestxn.
+
+    ``batches`` is a pattern or a list of file names.  All chosen files are checked
+    before any table changes; an earlier table of the same name is replaced.
+    """
+    from . import schemas
+    from .plans.load import build_normalized
+    from .sources.folder import read_xml_files
+    from .sources.inputs import RawInputs
+    from .sources.tables import replace_catalog_table, replace_table
+    raw = RawInputs(read_xml_files(spark, folder, roster), read_xml_files(spark, folder, batches),
+                    spark.createDataFrame([], schemas.FEED))
+    t = build_normalized(raw, "*", "*")
+    base = _out(spark, "xml-folder", out)
+    replace_table(t.rejects, f"{base}/rejects", schemas.REJECTS)
+    replace_catalog_table(t.reps, "reps", schemas.REPS, f"{base}/reps")
+    replace_catalog_table(t.products, "products", schemas.PRODUCTS, f"{base}/products")
+    replace_catalog_table(t.customers, "customers", schemas.CUSTOMERS, f"{base}/customers")
+    return replace_catalog_table(t.salestxn, "salestxn", schemas.SALESTXN, f"{base}/salestxn")
+
+
 def table_replace(spark: SparkSession, folder: str, table: str = "salestxn",
                   out: str | None = None) -> DataFrame:
     """Replaces the named table by the salestxn rows, with their declared schema."""
@@ -388,6 +466,19 @@ def jdbc_read_partitioned(spark: SparkSession, folder: str, url: str | None = No
     return read_product_facts(spark, url, options or {}, num_partitions, lower, upper)
 
 
+def report_from_database(spark: SparkSession, url: str, options: dict | None = None,
+                         out: str | None = None, k: int = DEFAULT_K) -> DataFrame:
+    """The sales report from the rep facts in the SQL database at ``url``; returns the
+    top reps per year."""
+    from . import schemas
+    from .config import materialize
+    from .plans.publish import read_facts_table
+    base = _out(spark, "report", out)
+    facts = read_facts_table(spark, url, "rep_facts", schemas.REP_FACTS, options or {})
+    sales_report_to(materialize(facts), base, k)
+    return spark.read.parquet(f"{base}/top_reps_per_year").orderBy("year", "rank")
+
+
 # ---------------------------------------------------------------- incremental loads
 
 def _parsed_records(spark: SparkSession, folder: str) -> DataFrame:

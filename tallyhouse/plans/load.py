@@ -56,12 +56,12 @@ def roster_records(rep_xml: DataFrame, pattern: str | None = ROSTER_PATTERN,
             .withColumn("repID", parse_roster_id("rID")))
 
 
-def validate_roster(recs: DataFrame) -> None:
+def validate_roster(recs: DataFrame, key: list[str] = ("repID",)) -> None:
     """Fail when a value is missing, an rID is not an integer, or two different
-    records share a repID."""
+    records share a repID (within a document, when ``key`` names that too)."""
     missing = (F.col("rID").isNull() | F.col("repID").isNull() | F.col("firstName").isNull()
                | F.col("lastName").isNull() | F.col("territory").isNull())
-    per_id = (recs.groupBy("repID")
+    per_id = (recs.groupBy(*key)
               .agg(F.count_if(missing).alias("bad"),
                    F.count_distinct(F.struct("firstName", "lastName", "territory"))
                    .alias("versions")))

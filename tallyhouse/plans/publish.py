@@ -3,7 +3,7 @@ stage-one and stage-two writes to a warehouse folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from .. import schemas
 from ..sources.tables import jdbc_column_types, read_jdbc, replace_table, write_jdbc
@@ -44,7 +44,14 @@ def publish_facts(t: NormalizedTables, pf: DataFrame, rf: DataFrame, url: str,
     write_jdbc(pf, url, "product_facts", fact_column_types(schemas.PRODUCT_FACTS, url), options)
     write_jdbc(rf, url, "rep_facts", fact_column_types(schemas.REP_FACTS, url), options)
     spark = pf.sparkSession
-    return read_jdbc(spark, url, "product_facts", options, schema=schemas.PRODUCT_FACTS)
+    return read_facts_table(spark, url, "product_facts", schemas.PRODUCT_FACTS, options)
+
+
+def read_facts_table(spark: SparkSession, url: str, table: str, schema: T.StructType,
+                     options: dict) -> DataFrame:
+    """A fact table from the database, read by twelve tasks, one for each month."""
+    return read_jdbc(spark, url, table, options, partition_column="month", lower=1, upper=13,
+                     num_partitions=12, schema=schema)
 
 
 def read_product_facts(spark: SparkSession, url: str, options: dict, num_partitions: int,
