@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..config import work_dir
+from ..config import table_path, work_dir
 from ..sources.inputs import RawInputs, read_inputs
 from .load import NormalizedTables, build_normalized
 from .publish import write_facts
@@ -36,20 +36,31 @@ def _key(spark: SparkSession, folder: str):
     return (spark.sparkContext.applicationId, folder.rstrip("/"))
 
 
+def _version(spark: SparkSession, folder: str) -> frozenset:
+    """Names and times of the input files; other files mean other tables."""
+    files = set()
+    for name in ("rep_xml", "txn_xml", "txn_feed"):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files |= {(name, f.getPath().getName(), f.getModificationTime()) for f in fs.listStatus(path)}
+    return frozenset(files)
+
+
 def normalized(spark: SparkSession, folder: str) -> tuple[RawInputs, NormalizedTables]:
-    """Raw inputs and normalized tables of ``folder`` (built on first use)."""
-    key = _key(spark, folder)
-    if key not in _NORMALIZED:
+    """Raw inputs and normalized tables of ``folder`` (built on first use and
+    whenever its files have changed)."""
+    key, version = _key(spark, folder), _version(spark, folder)
+    if key not in _NORMALIZED or _NORMALIZED[key][0] != version:
         raw = read_inputs(spark, folder)
-        _NORMALIZED[key] = (raw, build_normalized(raw))
-    return _NORMALIZED[key]
+        _NORMALIZED[key] = version, (raw, build_normalized(raw))
+    return _NORMALIZED[key][1]
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Normalized tables, sales calendar and both fact tables of ``folder``."""
     key = _key(spark, folder)
-    if key not in _WAREHOUSE:
-        raw, t = normalized(spark, folder)
+    raw, t = normalized(spark, folder)
+    if key not in _WAREHOUSE or _WAREHOUSE[key].tables is not t:
         calendar = sales_calendar(t.salestxn)
         # Stored partitioned by year, so the reports' year filters prune files.
         pf, rf = write_facts(product_facts(calendar, t.products, t.customers),

@@ -3,8 +3,8 @@
 One scan of all batches numbers the accepted records in source order
 (``txnID``), derives both dimensions from the numbered records (first
 appearance wins, so one pass equals the file-by-file load), and resolves
-names to keys with joins.  The numbered records are materialized once because
-products, customers, transactions and rejects all derive from them.
+names to keys with joins.  The source records are written once, with their texts,
+for rejects and audits; numbering and joins carry only parsed values and names.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ class LoadError(ValueError):
 
 @dataclass
 class NormalizedTables:
-    records: DataFrame      # every parsed source record; txnID on accepted ones
+    records: DataFrame      # every source record, as written and as parsed
+    accepted: DataFrame     # the accepted ones with their txnID and parsed values
     reps: DataFrame
     products: DataFrame
     customers: DataFrame
@@ -41,10 +42,6 @@ class NormalizedTables:
     def salestxn(self) -> DataFrame:
         return salestxn_of(self.transactions)
 
-    @property
-    def accepted(self) -> DataFrame:
-        return self.records.where("accepted")
-
 
 # ---------------------------------------------------------------- reps
 
@@ -89,9 +86,16 @@ def build_reps(rep_xml: DataFrame, pattern: str = ROSTER_PATTERN, validate: bool
 
 # ---------------------------------------------------------------- transactions
 
-def number_accepted(records: DataFrame, start: int = 0) -> DataFrame:
-    """Accepted records numbered ``txnID`` start+1.. in source order."""
-    return assign_sequence(records.where("accepted"), source_order(), "txnID", start=start)
+# What later steps need of an accepted record; its texts stay with the source records.
+LOADED = ["src_file", "src_pos", "source", "prod", "cust", "country", "rep_id",
+          "parsed_date", "qty_value", "amount_value"]
+
+
+def number_accepted(records: DataFrame, order: list[str] | None = None, start: int = 0) -> DataFrame:
+    """Accepted records numbered ``txnID`` start+1.. in ``order``, else in source order."""
+    order = order or source_order()
+    kept = records.where("accepted").select(*dict.fromkeys([*order, *LOADED]))
+    return assign_sequence(kept, order, "txnID", start=start)
 
 
 def customer_members(numbered: DataFrame) -> DataFrame:
@@ -158,12 +162,9 @@ def build_normalized(raw: RawInputs, pattern: str = TXN_PATTERN,
             .unionByName(select_documents(raw.txn_xml, pattern)))
     require_well_formed(docs, "roster or batch")
     reps = build_reps(raw.rep_xml, roster_pattern, documents_checked=True)
-    parsed = materialize(with_parsed(source_records(raw, pattern, validate=False)))
-    numbered = number_accepted(parsed)
-    rejected = parsed.where(~F.col("accepted")).withColumn("txnID", F.lit(None).cast("long"))
-    records = numbered.unionByName(rejected)
-    accepted = records.where("accepted")
+    records = materialize(with_parsed(source_records(raw, pattern, validate=False)))
+    accepted = number_accepted(records)
     products, customers = build_dimensions(accepted)
     transactions = materialize(resolve_keys(accepted, products, customers))
-    return NormalizedTables(records, reps, products, customers, transactions,
+    return NormalizedTables(records, accepted, reps, products, customers, transactions,
                             rejects_of(records))

@@ -39,7 +39,7 @@ def replace_catalog_table(df: DataFrame, name: str, schema: T.StructType, path:
     return spark.table(name)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -69,7 +69,7 @@ def append_table(batch: DataFrame, path: str, schema: T.StructType, key: str) ->
     validate_batch(batch, schema, key)
     spark = batch.sparkSession
     ordered = batch.select(*schema.fieldNames()).to(schema)
-    if _table_exists(spark, path):
+    if path_exists(spark, path):
         existing = spark.read.schema(schema).parquet(path).select(key)
         # Keys normally grow batch by batch: comparing the ranges (one pruned
         # column each) settles that without joining the batch to the table.

@@ -6,14 +6,21 @@ with the next unprocessed landed file and nothing is counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
+from ..config import materialize
 from ..plans.incremental import IncrementalState
 from ..plans.records import with_parsed
-from ..sources.tables import read_table
+from ..sources.tables import path_exists, read_table, replace_table
 from ..sources.xml import require_well_formed
 from .landing import arrival_order, landed_records, read_landing
 
+# Opens a landing folder as a stream: read_landing or read_xml_landing.
+Reader = Callable[[SparkSession, str, int], DataFrame]
+
 
 def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -23,7 +30,7 @@ def _run(query_builder, checkpoint: str) -> None:
 # ---------------------------------------------------------------- ingest
 
 def ingest_stream(spark: SparkSession, landing: str, tables: str, checkpoint: str,
-                  files_per_trigger: int = 64) -> DataFrame:
+                  files_per_trigger: int = 64, read: Reader = read_landing) -> DataFrame:
     """Extend products, customers and salestxn (and rejects) under ``tables``
     with every landed batch file, numbering in arrival order; a file already
     ingested is ignored when it lands again.  Returns salestxn."""
@@ -39,11 +46,64 @@ def ingest_stream(spark: SparkSession, landing: str, tables: str, checkpoint: st
         state.apply(records, order=arrival_order())
         batch.unpersist()
 
-    _run(read_landing(spark, landing, files_per_trigger).writeStream.foreachBatch(process),
+    _run(read(spark, landing, files_per_trigger).writeStream.foreachBatch(process),
          checkpoint)
     return state.transactions()
 
 
+# ---------------------------------------------------------------- totals by file
+
+_FILES = T.StructType([T.StructField("src_file", T.StringType()),
+                       T.StructField("last_sale", T.DateType()),
+                       T.StructField("batch", T.LongType())])
+
+
+def _write_batch(df: DataFrame, path: str, batch: int) -> None:
+    (df.withColumn("batch", F.lit(batch).cast("long")).write
+     .option("partitionOverwriteMode", "dynamic").mode("overwrite")
+     .partitionBy("batch").parquet(path))
+
+
+def _total_new_files(landed: DataFrame, out: str, checkpoint: str,
+                     total: Callable[[DataFrame, date | None], DataFrame],
+                     schema: T.StructType) -> DataFrame:
+    """Apply ``total`` to the accepted records of each micro-batch and return all it gave.
+
+    ``total`` also gets the latest sale date of earlier micro-batches.  ``out/files``
+    lists the files of every batch and is written last: what a stopped run left of an
+    unlisted batch is not read, and its files are taken anew.  A listed file adds
+    nothing when it lands again, also under a new checkpoint.
+    """
+    spark = landed.sparkSession
+    files_path, parts_path = f"{out}/files", f"{out}/parts"
+
+    def listed() -> DataFrame:
+        if path_exists(spark, files_path):
+            return read_table(spark, files_path, _FILES)
+        return spark.createDataFrame([], _FILES)
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        earlier = listed()
+        records = materialize(
+            with_parsed(landed_records(batch)).where("accepted")
+            .select("src_file", "src_pos", "source", "modified_at", "parsed_date", "amount_value")
+            .distinct().join(earlier.select("src_file").distinct(), "src_file", "left_anti"))
+        if records.isEmpty():
+            return
+        last = earlier.agg(F.max("batch").alias("batch"), F.max("last_sale").alias("sale")).first()
+        number = (last.batch or 0) + 1
+        _write_batch(total(records, last.sale), parts_path, number)
+        _write_batch(records.groupBy("src_file").agg(F.max("parsed_date").alias("last_sale")),
+                     files_path, number)
+
+    _run(landed.writeStream.foreachBatch(process), checkpoint)
+    batches = listed().select("batch").distinct()
+    if batches.isEmpty():
+        return spark.createDataFrame([], schema)
+    with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    return read_table(spark, parts_path, with_batch).join(batches, "batch", "left_semi").drop("batch")
+
+
 # ---------------------------------------------------------------- monthly totals
 
 MONTHLY = T.StructType([T.StructField("year", T.IntegerType()),
@@ -53,24 +113,21 @@ MONTHLY = T.StructType([T.StructField("year", T.IntegerType()),
 
 
 def monthly_totals_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                          files_per_trigger: int = 64) -> DataFrame:
-    """Per (year, month) of the sale date: accepted records and their amount,
-    kept current as files land.  Record identities seen before (redelivered
-    rows, files landing again) are dropped by streaming de-duplication, and
-    late sales land in their own month."""
-    records = with_parsed(landed_records(read_landing(spark, landing, files_per_trigger)))
-    accepted = (records.where("accepted")
-                .dropDuplicates(["src_file", "src_pos", "source"]))
-    totals = (accepted.groupBy(F.year("parsed_date").alias("year"),
-                               F.month("parsed_date").alias("month"))
-              .agg(F.count(F.lit(1)).alias("txns"),
-                   F.sum(F.col("amount_value").cast("long")).cast("long").alias("totalSold")))
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    _run(totals.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    return read_table(spark, out, MONTHLY).orderBy("year", "month")
+                          files_per_trigger: int = 64, read: Reader = read_landing) -> DataFrame:
+    """Per (year, month) of the sale date: accepted records and their amount, with
+    the files landed since the last run added.  Files and rows that land again add
+    nothing, and late sales land in their own month.  The totals are stored as
+    ``out/totals``."""
+
+    def total(records: DataFrame, last_sale: date | None) -> DataFrame:
+        return (records.groupBy(F.year("parsed_date").alias("year"), F.month("parsed_date").alias("month"))
+                .agg(F.count(F.lit(1)).alias("txns"),
+                     F.sum(F.col("amount_value").cast("long")).alias("totalSold")))
+
+    parts = _total_new_files(read(spark, landing, files_per_trigger), out, checkpoint, total, MONTHLY)
+    totals = parts.groupBy("year", "month").agg(F.sum("txns").alias("txns"),
+                                                F.sum("totalSold").alias("totalSold"))
+    return replace_table(totals, f"{out}/totals", MONTHLY).orderBy("year", "month")
 
 
 # ---------------------------------------------------------------- de-duplication
@@ -93,68 +150,32 @@ def dedup_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
 DAILY = T.StructType([T.StructField("date", T.DateType()),
                       T.StructField("kept_txns", T.LongType()),
                       T.StructField("kept_total", T.LongType()),
-                      T.StructField("dropped_txns", T.LongType()),
-                      T.StructField("batch", T.LongType())])
-_HIGH = T.StructType([T.StructField("batch", T.LongType()),
-                      T.StructField("max_date", T.DateType())])
+                      T.StructField("dropped_txns", T.LongType())])
 
 
 def daily_totals_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                        delay_days: int = 35, files_per_trigger: int = 64) -> DataFrame:
+                        delay_days: int = 35, files_per_trigger: int = 64,
+                        read: Reader = read_landing) -> DataFrame:
     """Daily totals of accepted records with a lateness cutoff: a file's
     records dated before (latest sale date of all earlier files - delay) are
     dropped and counted.  Files are taken in arrival order, also inside one
-    micro-batch; a file that lands again is ignored.  The cutoff state is one
-    date per batch."""
-    high_path, parts_path = f"{out}/_high", f"{out}/parts"
-    files_path = f"{out}/_files"
+    micro-batch; a file that lands again is ignored."""
 
-    def process(batch: DataFrame, epoch: int) -> None:
-        b = epoch + 1
-        records = with_parsed(landed_records(batch).distinct()).where("accepted")
-        prior = None
-        if _exists(spark, high_path):
-            prior = (read_table(spark, high_path, _HIGH).where(F.col("batch") < b)
-                     .agg(F.max("max_date")).first()[0])
-        if _exists(spark, files_path):
-            seen = (read_table(spark, files_path, _FILES).where(F.col("batch") < b)
-                    .select("src_file").distinct())
-            records = records.join(seen, "src_file", "left_anti")
-        (records.select("src_file").distinct().withColumn("batch", F.lit(b).cast("long"))
-         .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy("batch").parquet(files_path))
+    def total(records: DataFrame, last_sale: date | None) -> DataFrame:
         per_file = records.groupBy("src_file").agg(F.min("modified_at").alias("arrived"),
                                                    F.max("parsed_date").alias("file_max"))
         earlier = Window.orderBy("arrived", "src_file").rowsBetween(
             Window.unboundedPreceding, -1)  # over the files of one micro-batch
-        seen_max = F.greatest(F.max("file_max").over(earlier),
-                              F.lit(prior).cast("date") if prior else F.lit(None).cast("date"))
+        seen_max = F.greatest(F.max("file_max").over(earlier), F.lit(last_sale).cast("date"))
         cutoffs = per_file.select("src_file", F.date_sub(seen_max, delay_days).alias("cutoff"))
         marked = records.join(F.broadcast(cutoffs), "src_file").withColumn(
             "dropped", F.coalesce(F.col("parsed_date") < F.col("cutoff"), F.lit(False)))
-        daily = (marked.groupBy(F.col("parsed_date").alias("date"))
-                 .agg(F.count_if(~F.col("dropped")).alias("kept_txns"),
-                      F.sum(F.when(~F.col("dropped"), F.col("amount_value").cast("long"))
-                            .otherwise(0)).cast("long").alias("kept_total"),
-                      F.count_if("dropped").alias("dropped_txns"))
-                 .withColumn("batch", F.lit(b).cast("long")))
-        (daily.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy("batch").parquet(parts_path))
-        high = records.agg(F.max("parsed_date").alias("max_date"))
-        (high.select(F.lit(b).cast("long").alias("batch"), "max_date")
-         .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy("batch").parquet(high_path))
-
-    _run(read_landing(spark, landing, files_per_trigger).writeStream.foreachBatch(process),
-         checkpoint)
-    parts = read_table(spark, parts_path, DAILY)
-    return (parts.groupBy("date").agg(F.sum("kept_txns").cast("long").alias("kept_txns"),
-                                      F.sum("kept_total").cast("long").alias("kept_total"),
-                                      F.sum("dropped_txns").cast("long").alias("dropped_txns"))
-            .orderBy("date"))
-
-
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        kept_amount = F.when(~F.col("dropped"), F.col("amount_value").cast("long")).otherwise(0)
+        return (marked.groupBy(F.col("parsed_date").alias("date"))
+                .agg(F.count_if(~F.col("dropped")).alias("kept_txns"),
+                     F.sum(kept_amount).alias("kept_total"),
+                     F.count_if("dropped").alias("dropped_txns")))
+
+    parts = _total_new_files(read(spark, landing, files_per_trigger), out, checkpoint, total, DAILY)
+    totals = parts.groupBy("date").agg(*[F.sum(c).alias(c) for c in DAILY.fieldNames()[1:]])
+    return replace_table(totals, f"{out}/totals", DAILY).orderBy("date")
