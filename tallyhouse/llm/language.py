@@ -132,6 +132,11 @@ def learn_languages(docs: DataFrame, training_docs: int = TRAINING_DOCS,
     return LanguageFilter.build({r.lang: np.array(r.grams, np.uint32) for r in held.collect()})
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(text: Column, model: LanguageFilter) -> Column:
     """A struct of ``lang`` and ``score`` (0 to 1) for a text column.
 
@@ -152,7 +157,7 @@ def identify(text: Column, model: LanguageFilter) -> Column:
                     names=["lang", "score"])
 
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), guess(text)).otherwise(unknown)
+    return F.when(has_letter(text), guess(text)).otherwise(unknown)
 
 
 def is_held_out(key: Column) -> Column:
