@@ -58,6 +58,30 @@ def test_odd_rows(spark):
     assert mixed.columns == docs.columns and mixed.where("doc_id = 1003").count() <= 3
 
 
+def test_many_small_sources_get_their_targets(spark):
+    # Made-up rows: each source has a few words in every shard; one is large.
+    rows = [(i, "a b c d", f"s{i % 1500:04}") for i in range(9000)]
+    rows += [(9000 + i, "w " * 50, "t") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, target = defaultdict(int), {}
+    for r in mixing.mix(docs).join(docs, "doc_id").collect():
+        assert 0 <= r.taken <= 3 * r.size
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    assert len(target) == 1501 and sum(taken.values()) == 9000 * 4 + 1000 * 50
+    assert max(abs(taken[s] - target[s]) for s in target) <= 1
+
+
 def test_apportionment():
     assert mixing.apportion(np.array([53.0, 24, 23]), 7, np.array([9, 9, 9])).tolist() == [3, 2, 2]
     assert mixing.apportion(np.array([53.0, 24, 23]), 7, np.array([2, 9, 9])).tolist() == [2, 3, 2]
+
+
+def test_apportionment_equals_handing_out_seat_by_seat():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        votes, most = rng.integers(1, 30, 8).astype(float), rng.integers(0, 9, 8)
+        seats, got = int(rng.integers(0, 40)), np.zeros(8, int)
+        for _ in range(min(seats, most.sum())):
+            got[np.argmax(np.where(got < most, votes / (2 * got + 1), -1))] += 1
+        assert mixing.apportion(votes, seats, most).tolist() == got.tolist()
