@@ -42,7 +42,9 @@ def validity(entries: DataFrame) -> DataFrame:
     entries of one pattern at one time an addition wins.  Entries with a null in any
     of the three are ignored.
     """
-    log = (entries.select(F.lower("pattern").alias("pattern"), F.col("entered_at").cast("timestamp"), "listed")
+    name = F.substring_index("pattern", "/", 1)
+    path = F.substr(F.col("pattern"), F.length(name) + 1)  # the case of a path counts
+    log = (entries.select(F.concat(F.lower(name), path).alias("pattern"), F.col("entered_at").cast("timestamp"), "listed")
            .dropna().groupBy("pattern", "entered_at").agg(F.max("listed").alias("listed")))
     ahead = Window.partitionBy("pattern").orderBy("entered_at")
     return (log.withColumn("until", F.lead("entered_at").over(ahead)).where("listed")

@@ -50,6 +50,14 @@ def test_lists_as_they_stood(spark):
     assert 100 < sum(r.blocked for r in got) < 700
 
 
+def test_case_counts_in_paths_only(spark):
+    urls = ["http://EXAMPLE.com/Private/x", "http://example.com/private/x"]
+    captures = spark.createDataFrame([(i, url, START, "") for i, url in enumerate(urls)], CAPTURES)
+    entry = spark.createDataFrame([("Example.com/Private", START, True, 1)], ENTRIES)
+    got = {r.page_id: r.pattern for r in url_lists.listed_captures(captures, entry).collect()}
+    assert got == {0: "example.com/Private", 1: None}
+
+
 def test_empty_tables(spark):
     one = spark.createDataFrame([(1, "http://a.b/", START, "")], CAPTURES)
     entry = spark.createDataFrame([("a.b", START, True, 1)], ENTRIES)
