@@ -26,6 +26,7 @@ CELL_BITS = 20  # the filter has 2**CELL_BITS cells
 PROBES = (0x9E3779B1, 0x85EBCA77)  # odd multipliers, one per hash function
 TRAINING_DOCS = 20_000
 UNKNOWN = "und"
+LEAST_SHARE = 0.05  # texts match languages of other scripts less, their own far more
 
 
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -137,13 +138,14 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def identify(text: Column, model: LanguageFilter) -> Column:
+def identify(text: Column, model: LanguageFilter, least_share: float = 0.0) -> Column:
     """A struct of ``lang`` and ``score`` (0 to 1) for a text column.
 
     ``lang`` is the language holding the largest share of the text's n-grams, the
     first in code point order of equals; ``score`` is that share against the sum
     over all languages.  A text that is null or has no letter, or any text if the
-    model knows no language, gets ``und`` and 0.
+    model knows no language, gets ``und`` and 0; so does a text of which no language
+    holds ``least_share``.  The ends of a text always match, so very short ones pass.
     """
     @F.arrow_udf("struct<lang: string, score: double>")
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -151,9 +153,11 @@ def identify(text: Column, model: LanguageFilter) -> Column:
         for texts in batches:
             for run in text_runs(texts):
                 shares = model.shares(run) if model.languages else np.zeros((len(run), 1))
-                score = shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1e-9)
+                best = shares.max(axis=1)
+                score = np.where(best < least_share, 0, best / np.maximum(shares.sum(axis=1), 1e-9))
+                lang = np.where(best < least_share, UNKNOWN, names[shares.argmax(axis=1)])
                 yield pa.StructArray.from_arrays(
-                    [pa.array(names[shares.argmax(axis=1)], pa.string()), pa.array(score)],
+                    [pa.array(lang, pa.string()), pa.array(score)],
                     names=["lang", "score"])
 
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
