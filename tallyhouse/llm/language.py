@@ -24,7 +24,7 @@ from .batches import text_bytes, text_runs
 N = 4  # bytes per n-gram
 CELL_BITS = 20  # the filter has 2**CELL_BITS cells
 PROBES = (0x9E3779B1, 0x85EBCA77)  # odd multipliers, one per hash function
-TRAINING_DOCS = 20_000
+TRAINING_DOCS = 5_000  # per language
 UNKNOWN = "und"
 LEAST_SHARE = 0.05  # texts match languages of other scripts less, their own far more
 
@@ -60,16 +60,14 @@ class LanguageFilter:
     chance: np.ndarray
 
     @classmethod
-    def build(cls, grams: dict[str, np.ndarray]) -> LanguageFilter:
-        """A filter of n-gram codes by language."""
-        languages = sorted(grams)
+    def build(cls, filled: dict[str, np.ndarray]) -> LanguageFilter:
+        """A filter from the numbers of the cells that each language fills."""
+        languages = sorted(filled)
         masks = np.zeros((max(1, -(-len(languages) // 8)), 1 << CELL_BITS), np.uint8)
         chance = np.ones(len(languages))
         for i, language in enumerate(languages):
-            for probe in PROBES:
-                masks[i // 8, cells(grams[language], probe)] |= np.uint8(1 << i % 8)
-            full = np.count_nonzero(masks[i // 8] & np.uint8(1 << i % 8)) / masks.shape[1]
-            chance[i] = full ** len(PROBES)
+            masks[i // 8, filled[language]] |= np.uint8(1 << i % 8)
+            chance[i] = (len(filled[language]) / masks.shape[1]) ** len(PROBES)
         return cls(languages, masks, chance)
 
     def shares(self, texts: pa.Array) -> np.ndarray:
@@ -106,31 +104,47 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def learn_languages(docs: DataFrame, training_docs: int = TRAINING_DOCS,
-                    keep_share: float = 0.3, most_grams: int = 100_000) -> LanguageFilter:
-    """Learn from ``text`` and ``lang`` of a sample of about ``training_docs`` rows.
+def filled_cells(grams: DataFrame) -> dict[str, np.ndarray]:
+    """The numbers of the filter cells that the n-grams (lang, gram) of each language fill.
 
-    The sample is drawn by a hash of ``doc_id``, so reruns agree.  A language
-    holds an n-gram if the n-gram is at least ``keep_share`` times as frequent
-    there as in the language where it is most frequent; passages quoted from
-    other languages therefore don't blur the sets.  Each language keeps its
-    ``most_grams`` most frequent n-grams, which bounds the filter.  Rows with a
-    null text or language teach nothing; without any rows there are no languages.
+    Executors pack them into bitmaps, so the driver gets ``2**CELL_BITS`` bits a language
+    however many n-grams there are.
+    """
+    low = F.col("gram").bitwiseAND(0xFFFF)
+    # The product of two 32-bit numbers, modulo 2**32, without going beyond 64 bits.
+    spots = [F.shiftright((F.shiftright("gram", 16) * p % 0x10000 * 0x10000 + low * p) % (1 << 32), 32 - CELL_BITS) + 1
+             for p in PROBES]
+    cell = grams.select("lang", F.explode(F.array(*spots)).alias("cell"))
+    maps = cell.groupBy("lang", F.bitmap_bucket_number("cell").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
+    found: dict[str, list] = {}
+    for r in maps.toLocalIterator():
+        bits = np.flatnonzero(np.unpackbits(np.frombuffer(r.bits, np.uint8), bitorder="little"))
+        found.setdefault(r.lang, []).append(bits + (r.part - 1) * 8 * len(r.bits))
+    return {lang: np.concatenate(parts) for lang, parts in found.items()}
+
+
+def learn_languages(docs: DataFrame, training_docs: int = TRAINING_DOCS, keep_share: float = 0.3
+                    ) -> LanguageFilter:
+    """Learn from ``text`` and ``lang`` of a sample of about ``training_docs`` rows per language.
+
+    The sample is drawn by a hash of ``doc_id``, so reruns agree; a language with fewer rows
+    is taken whole.  A language holds an n-gram if the n-gram is at least ``keep_share``
+    times as frequent there as in the language where it is most frequent; passages quoted
+    from other languages therefore don't blur the sets.  Rows with a null text or
+    language teach nothing; without any rows there are no languages.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     known = known.select("doc_id", F.col("lang").cast("string"), "text")
-    rows = known.count()
-    if rows > training_docs:
-        draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-        known = known.where(draw < int(1_000_000 * training_docs / rows))
-    counts = count_ngrams(known)
+    rows = known.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))  # one row per language
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    sample = known.join(F.broadcast(rows), "lang").where(draw * F.col("rows") < 1_000_000 * training_docs)
+    counts = count_ngrams(sample)
     total = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    share = counts.where("n > 1").join(total, "lang").withColumn("share", F.col("n") / F.col("total"))
+    share = counts.join(F.broadcast(total), "lang").withColumn("share", F.col("n") / F.col("total"))
     best = share.groupBy("gram").agg(F.max("share").alias("best"))
-    held = (share.join(best, "gram").where(F.col("share") >= keep_share * F.col("best"))
-            .groupBy("lang").agg(F.slice(F.sort_array(F.collect_list(
-                F.struct((-F.col("n")).alias("n"), "gram"))), 1, most_grams)["gram"].alias("grams")))
-    return LanguageFilter.build({r.lang: np.array(r.grams, np.uint32) for r in held.collect()})
+    held = share.join(best, "gram").where(F.col("share") >= keep_share * F.col("best"))
+    return LanguageFilter.build(filled_cells(held.select("lang", "gram")))
 
 
 def has_letter(text: Column) -> Column:
