@@ -10,10 +10,15 @@ per run, so a lost executor never loses them.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .sources.files import delete_own
+
 # Settings a production session should carry; tests and the command line use them too.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -46,6 +51,26 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+_open_stages = threading.local()
+
+
+@contextmanager
+def temporary_stage(spark: SparkSession) -> Iterator[None]:
+    """Intermediate results made by ``materialize`` inside the block are deleted at its end.
+
+    For jobs that write their results: a DataFrame that reads such a copy cannot be used
+    after the block.
+    """
+    outer = getattr(_open_stages, "paths", None)
+    _open_stages.paths = made = []
+    try:
+        yield
+    finally:
+        _open_stages.paths = outer
+        for path in made:
+            delete_own(spark, path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
@@ -56,6 +81,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, "stage")
+    if getattr(_open_stages, "paths", None) is not None:
+        _open_stages.paths.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

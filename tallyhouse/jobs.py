@@ -375,11 +375,13 @@ def _out(spark: SparkSession, label: str, out: str | None) -> str:
 def load_sales_db(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stage one end to end: writes reps, products, customers, salestxn and
     rejects under ``out`` and returns salestxn read back."""
-    from .plans.catalog import forget, normalized
+    from .config import temporary_stage
+    from .plans.load import build_normalized
     from .plans.publish import write_normalized
-    forget(spark, folder)
-    written = write_normalized(normalized(spark, folder)[1], _out(spark, "sales-db", out))
-    return written["salestxn"]
+    from .sources.inputs import read_inputs
+    with temporary_stage(spark):
+        tables = build_normalized(read_inputs(spark, folder), keep_transactions=False)
+        return write_normalized(tables, _out(spark, "sales-db", out))["salestxn"]
 
 
 def build_product_facts(spark: SparkSession, folder: str, out: str | None = None
@@ -520,28 +522,31 @@ def fact_refresh_upsert(spark: SparkSession, folder: str, groups: int = 3,
                         out: str | None = None, stop_after: int | None = None) -> DataFrame:
     """Incremental load with a fact refresh after each group that replaces
     only the touched months; returns rep_facts."""
+    from .config import temporary_stage
     from .plans.catalog import normalized
-    from .plans.incremental import COMMITTED, IncrementalState, split_new_files
-    from .plans.refresh import read_facts, refresh_months, touched_months
+    from .plans.incremental import IncrementalState, split_new_files
+    from .plans.refresh import read_facts, refresh_facts
     base = _out(spark, "refresh", out)
     state = IncrementalState(spark, f"{base}/tables")
-    facts = IncrementalState(spark, f"{base}/facts_log")
     reps = normalized(spark, folder)[1].reps
-
-    def refresh() -> None:
-        """Bring the facts up to every committed group, also those of a stopped run."""
-        for g in sorted(state.committed_groups() - facts.committed_groups()):
-            refresh_months(state, reps, touched_months(state, g), f"{base}/facts")
-            spark.createDataFrame([(g, 0, 0, 0, 0)], COMMITTED).write.mode("append") \
-                .parquet(f"{base}/facts_log/_committed")
-
-    refresh()
-    for part in split_new_files(state, _parsed_records(spark, folder), groups)[:stop_after]:
-        state.apply(part)
-        refresh()
+    refresh_facts(state, reps, f"{base}/facts")  # what a stopped run left to do
+    with temporary_stage(spark):
+        for part in split_new_files(state, _parsed_records(spark, folder), groups)[:stop_after]:
+            state.apply(part)
+            refresh_facts(state, reps, f"{base}/facts")
     return read_facts(spark, f"{base}/facts")[1]
 
 
+def sales_table_versions(spark: SparkSession, folder: str, groups: int = 5, out: str | None = None
+                         ) -> DataFrame:
+    """Loads the batch files in ``groups`` consecutive groups, each as a new version of the
+    sales tables under ``out``, and returns what every version holds."""
+    from .plans.incremental import IncrementalState, load_in_groups, version_sizes
+    base = _out(spark, "versions", out)
+    load_in_groups(IncrementalState(spark, base), _parsed_records(spark, folder), groups)
+    return version_sizes(spark, base)
+
+
 # ---------------------------------------------------------------- approximate and forecast
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:

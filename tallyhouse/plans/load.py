@@ -114,7 +114,7 @@ def build_dimensions(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.lit(None).cast("string").alias("country"))
     custs = customer_members(numbered).select(
         F.lit(1).alias("kind"), F.col("cust").alias("name"), "first_order", "country")
-    both = materialize(assign_sequence(prods.unionByName(custs), ["kind", "first_order"], "seq"))
+    both = assign_sequence(prods.unionByName(custs), ["kind", "first_order"], "seq")
     n_products = both.agg(F.count_if(F.col("kind") == 0)).first()[0]
     products = (both.where(F.col("kind") == 0)
                 .select(F.col("seq").alias("prodID"), F.col("name").alias("prod"))
@@ -151,11 +151,13 @@ def rejects_of(records: DataFrame) -> DataFrame:
 
 
 def build_normalized(raw: RawInputs, pattern: str = TXN_PATTERN,
-                     roster_pattern: str = ROSTER_PATTERN) -> NormalizedTables:
+                     roster_pattern: str = ROSTER_PATTERN, keep_transactions: bool = True
+                     ) -> NormalizedTables:
     """All four tables (and the rejects) from one consistent read of the inputs.
 
     Malformed matching documents or a failing roster raise before any result
-    exists.
+    exists.  A job that writes the transactions once, and reads them there, needs no copy
+    of them beforehand: ``keep_transactions=False``.
     """
     # Every document the load reads is checked in one pass before any parsing.
     docs = (select_documents(raw.rep_xml, roster_pattern)
@@ -165,6 +167,8 @@ def build_normalized(raw: RawInputs, pattern: str = TXN_PATTERN,
     records = materialize(with_parsed(source_records(raw, pattern, validate=False)))
     accepted = number_accepted(records)
     products, customers = build_dimensions(accepted)
-    transactions = materialize(resolve_keys(accepted, products, customers))
+    transactions = resolve_keys(accepted, products, customers)
+    if keep_transactions:
+        transactions = materialize(transactions)
     return NormalizedTables(records, accepted, reps, products, customers, transactions,
                             rejects_of(records))

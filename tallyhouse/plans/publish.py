@@ -3,10 +3,10 @@ stage-one and stage-two writes to a warehouse folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from .. import schemas
-from ..sources.tables import jdbc_column_types, read_jdbc, replace_table, write_jdbc
+from ..sources.tables import jdbc_column_types, read_jdbc, read_replaced, replace_table, write_jdbc
 from .integrity import check_column_limits
 from .load import NormalizedTables
 
@@ -63,32 +63,36 @@ def read_product_facts(spark: SparkSession, url: str, options: dict, num_partiti
 
 
 def write_normalized(t: NormalizedTables, folder: str) -> dict:
-    """Write reps, products, customers, salestxn and rejects under ``folder``
-    (each replaced), then check keys and required values of what was written."""
-    out = {
-        "reps": replace_table(t.reps, f"{folder}/reps", schemas.REPS),
-        "products": replace_table(t.products, f"{folder}/products", schemas.PRODUCTS),
-        "customers": replace_table(t.customers, f"{folder}/customers", schemas.CUSTOMERS),
-        "salestxn": replace_table(t.salestxn, f"{folder}/salestxn", schemas.SALESTXN),
-        "rejects": replace_table(t.rejects, f"{folder}/rejects", schemas.REJECTS),
-    }
-    verify_written(out)
-    return out
-
-
-def verify_written(tables: dict) -> None:
-    """Keys unique and gap-free (1..n), required values present."""
-    for name, key in (("products", "prodID"), ("customers", "custID"), ("salestxn", "txnID"),
-                      ("reps", "repID")):
-        df = tables[name]
-        required = [c for c in df.columns if not (name == "customers" and c == "country")]
-        s = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("d"),
-                   F.min(key).alias("lo"), F.max(key).alias("hi"),
-                   F.count_if(F.greatest(*[F.col(c).isNull() for c in required])).alias("nulls")
-                   ).first()
-        gap_free = name == "reps" or s["n"] == 0 or (s["lo"] == 1 and s["hi"] == s["n"])
-        if s["n"] != s["d"] or s["nulls"] or not gap_free:
-            raise ValueError(f"{name}: written table fails its key or required-value checks")
+    """Replace reps, products, customers, salestxn and rejects under ``folder``, with checks
+    of their keys and required values."""
+    replace_table(t.rejects, f"{folder}/rejects", schemas.REJECTS)
+    return {"reps": write_checked(t.reps, f"{folder}/reps", schemas.REPS, "repID", gap_free=False),
+            "products": write_checked(t.products, f"{folder}/products", schemas.PRODUCTS, "prodID"),
+            "customers": write_checked(t.customers, f"{folder}/customers", schemas.CUSTOMERS, "custID",
+                                       optional=["country"]),
+            "salestxn": write_checked(t.salestxn, f"{folder}/salestxn", schemas.SALESTXN, "txnID"),
+            "rejects": read_replaced(t.rejects.sparkSession, f"{folder}/rejects", schemas.REJECTS)}
+
+
+def write_checked(df: DataFrame, path: str, schema: T.StructType, key: str, gap_free: bool = True,
+                  optional: list[str] = ()) -> DataFrame:
+    """Replace a table and fail if its key is not unique (and 1..n where ``gap_free``) or a
+    required value is missing.
+
+    Rows, nulls and the range of keys are counted while the rows are written; only whether a
+    key repeats is read from the table, from that one column.
+    """
+    required = [c for c in schema.fieldNames() if c not in optional]
+    seen = Observation()
+    written = replace_table(
+        df.observe(seen, F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi"),
+                   F.count_if(F.greatest(*[F.col(c).isNull() for c in required])).alias("nulls")),
+        path, schema)
+    s = seen.get
+    whole = not gap_free or s["n"] == 0 or (s["lo"] == 1 and s["hi"] == s["n"])
+    if s["nulls"] or not whole or written.select(key).distinct().count() != s["n"]:
+        raise ValueError(f"{path}: written table fails its key or required-value checks")
+    return written
 
 
 def write_facts(pf: DataFrame, rf: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

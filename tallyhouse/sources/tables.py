@@ -5,6 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from .files import path_exists
+from .versions import VersionedTables
+
+ROWS = "rows"  # the one table of a store that ``replace_table`` keeps
+
 
 class BatchRejected(ValueError):
     """A batch that failed validation; nothing was appended."""
@@ -12,15 +17,28 @@ class BatchRejected(ValueError):
 
 def replace_table(df: DataFrame, path: str, schema: T.StructType,
                   partition_by: list[str] = ()) -> DataFrame:
-    """Write ``df`` as the table at ``path`` with the declared schema, dropping
-    whatever an earlier run left there; returns the table read back."""
-    writer = df.select(*schema.fieldNames()).to(schema).write.mode("overwrite")
-    # Whatever the session says, partitions that are not written again must go.
-    writer = writer.option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return read_table(df.sparkSession, path, schema)
+    """Write ``df`` with the declared schema as the whole table at ``path``; returns the
+    table read back.
+
+    The rows become the table's next version: until they are complete, and if writing
+    fails, readers find the earlier rows (see ``sources.versions``).
+    """
+    store = VersionedTables(df.sparkSession, path)
+    rows = df.select(*schema.fieldNames()).to(schema)
+    if partition_by:  # few tasks write into each partition, many into a large one
+        rows = rows.hint("rebalance", *partition_by)
+    try:
+        folder = store.write(rows, ROWS, partition_by)
+        store.commit(store.latest(), {ROWS: [[folder, 0]]}, {})
+    except Exception:
+        store.discard()
+        raise
+    return store.read(ROWS, schema)
+
+
+def read_replaced(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The latest rows that ``replace_table`` stored at ``path``."""
+    return VersionedTables(spark, path).read(ROWS, schema)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -31,21 +49,21 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def replace_catalog_table(df: DataFrame, name: str, schema: T.StructType, path: str) -> DataFrame:
     """Store ``df`` in the new folder ``path`` and make it the table ``name``, whatever
-    columns an earlier table of that name had."""
+    columns an earlier table of that name had.  The earlier table stays until the rows are
+    written; one with the same columns is switched over without ever being absent."""
     spark = df.sparkSession
-    df.select(*schema.fieldNames()).to(schema).write.parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path, "parquet")
+    rows = df.select(*schema.fieldNames()).to(schema)
+    rows.write.parquet(path)
+    stored = spark.catalog.tableExists(name) and spark.table(name).dtypes == rows.dtypes
+    if stored:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path, "parquet")
     return spark.table(name)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def validate_batch(batch: DataFrame, schema: T.StructType, key: str,
                    required: list[str] | None = None) -> None:
     """Raise ``BatchRejected`` when a required value is null or a key repeats

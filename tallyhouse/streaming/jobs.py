@@ -11,10 +11,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from ..config import materialize
+from ..config import materialize, temporary_stage
 from ..plans.incremental import IncrementalState
 from ..plans.records import with_parsed
-from ..sources.tables import path_exists, read_table, replace_table
+from ..sources.tables import replace_table
+from ..sources.versions import VersionedTables
 from ..sources.xml import require_well_formed
 from .landing import arrival_order, landed_records, read_landing
 
@@ -53,15 +54,7 @@ def ingest_stream(spark: SparkSession, landing: str, tables: str, checkpoint: st
 
 # ---------------------------------------------------------------- totals by file
 
-_FILES = T.StructType([T.StructField("src_file", T.StringType()),
-                       T.StructField("last_sale", T.DateType()),
-                       T.StructField("batch", T.LongType())])
-
-
-def _write_batch(df: DataFrame, path: str, batch: int) -> None:
-    (df.withColumn("batch", F.lit(batch).cast("long")).write
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .partitionBy("batch").parquet(path))
+_FILES = T.StructType([T.StructField("src_file", T.StringType())])
 
 
 def _total_new_files(landed: DataFrame, out: str, checkpoint: str,
@@ -69,39 +62,31 @@ def _total_new_files(landed: DataFrame, out: str, checkpoint: str,
                      schema: T.StructType) -> DataFrame:
     """Apply ``total`` to the accepted records of each micro-batch and return all it gave.
 
-    ``total`` also gets the latest sale date of earlier micro-batches.  ``out/files``
-    lists the files of every batch and is written last: what a stopped run left of an
-    unlisted batch is not read, and its files are taken anew.  A listed file adds
-    nothing when it lands again, also under a new checkpoint.
+    ``total`` also gets the latest sale date of earlier micro-batches.  Each micro-batch makes
+    one version of its results and of the list of files taken, so what a stopped run left
+    unfinished is not read, and its files are taken anew.  A listed file adds nothing when it
+    lands again, also under a new checkpoint.
     """
     spark = landed.sparkSession
-    files_path, parts_path = f"{out}/files", f"{out}/parts"
-
-    def listed() -> DataFrame:
-        if path_exists(spark, files_path):
-            return read_table(spark, files_path, _FILES)
-        return spark.createDataFrame([], _FILES)
+    store = VersionedTables(spark, out)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        earlier = listed()
-        records = materialize(
-            with_parsed(landed_records(batch)).where("accepted")
-            .select("src_file", "src_pos", "source", "modified_at", "parsed_date", "amount_value")
-            .distinct().join(earlier.select("src_file").distinct(), "src_file", "left_anti"))
-        if records.isEmpty():
-            return
-        last = earlier.agg(F.max("batch").alias("batch"), F.max("last_sale").alias("sale")).first()
-        number = (last.batch or 0) + 1
-        _write_batch(total(records, last.sale), parts_path, number)
-        _write_batch(records.groupBy("src_file").agg(F.max("parsed_date").alias("last_sale")),
-                     files_path, number)
+        base = store.latest()
+        with temporary_stage(spark):
+            records = materialize(
+                with_parsed(landed_records(batch)).where("accepted")
+                .select("src_file", "src_pos", "source", "modified_at", "parsed_date", "amount_value")
+                .distinct().join(store.read("files", _FILES, base), "src_file", "left_anti"))
+            newest = records.agg(F.max("parsed_date")).first()[0]
+            if newest is None:  # an accepted record has a date
+                return
+            last = base.notes.get("last_sale") and date.fromisoformat(base.notes["last_sale"])
+            tables = {"parts": store.extended(base, "parts", total(records, last)),
+                      "files": store.extended(base, "files", records.select("src_file").distinct())}
+            store.commit(base, tables, {"last_sale": str(max(newest, last or newest))})
 
     _run(landed.writeStream.foreachBatch(process), checkpoint)
-    batches = listed().select("batch").distinct()
-    if batches.isEmpty():
-        return spark.createDataFrame([], schema)
-    with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    return read_table(spark, parts_path, with_batch).join(batches, "batch", "left_semi").drop("batch")
+    return store.read("parts", schema)
 
 
 # ---------------------------------------------------------------- monthly totals

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse import jobs, schemas
 from tallyhouse.config import table_path
 from tallyhouse.plans.load import build_normalized
+from tallyhouse.plans.refresh import read_facts
 from tallyhouse.plans.warehouse import product_facts, sales_calendar
 from tallyhouse.sources import xml as X
 from tallyhouse.sources.inputs import read_inputs
@@ -53,7 +54,7 @@ def test_facts_follow_a_country_that_is_filled_in_later(spark, scratch):
     tables = build_normalized(read_inputs(spark, scratch))
     full = product_facts(sales_calendar(tables.salestxn), tables.products, tables.customers)
     cols = schemas.PRODUCT_FACTS.fieldNames()
-    kept = spark.read.parquet(f"{scratch}/out/facts/product_facts")
+    kept = read_facts(spark, f"{scratch}/out/facts")[0]
     assert _rows(kept, cols) == _rows(full, cols) and {r.region for r in kept.collect()} == {"Peru"}
 
 
