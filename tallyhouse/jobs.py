@@ -453,30 +453,53 @@ def publish_facts_jdbc(spark: SparkSession, folder: str, url: str | None = None,
     if url is None:
         url, options = in_memory_database()
     w = _wh(spark, folder)
-    return publish_facts(w.tables, w.product_facts, w.rep_facts, url, options or {})
+    return publish_facts(w.product_facts, w.rep_facts, url, options or {})
+
+
+def publish_fact_changes(spark: SparkSession, folder: str, groups: int = 3, url: str | None = None,
+                         options: dict | None = None, out: str | None = None, stop_after: int | None = None
+                         ) -> DataFrame:
+    """Loads the batch files in ``groups`` groups and after each brings the fact tables in the
+    SQL database at ``url`` (an in-process one when none is given) up to date, replacing only
+    the months that changed; returns product_facts read back."""
+    from .config import temporary_stage
+    from .plans.catalog import normalized
+    from .plans.incremental import IncrementalState, split_new_files
+    from .plans.publish import publish_changes, read_facts_table
+    if url is None:
+        url, options = in_memory_database()
+    options = options or {}
+    state = IncrementalState(spark, _out(spark, "published", out))
+    reps = normalized(spark, folder)[1].reps
+    with temporary_stage(spark):
+        for part in split_new_files(state, _parsed_records(spark, folder), groups)[:stop_after]:
+            state.apply(part)
+            publish_changes(state, reps, url, options)
+        publish_changes(state, reps, url, options)  # what a stopped run left to do
+    return read_facts_table(spark, url, "product_facts", options)
 
 
 def jdbc_read_partitioned(spark: SparkSession, folder: str, url: str | None = None,
                           options: dict | None = None, num_partitions: int = 4,
-                          lower: int = 1, upper: int = 40) -> DataFrame:
+                          lower: int | None = None, upper: int | None = None) -> DataFrame:
     """Publishes product_facts (when no database is given) and reads it back in
-    ``num_partitions`` parallel prodID ranges."""
-    from .plans.publish import read_product_facts
+    ``num_partitions`` parallel prodID ranges: equally wide ones between the bounds, or
+    without bounds ones with similar numbers of rows."""
+    from .plans.publish import read_facts_table
     if url is None:
         url, options = in_memory_database()
         publish_facts_jdbc(spark, folder, url, options)
-    return read_product_facts(spark, url, options or {}, num_partitions, lower, upper)
+    return read_facts_table(spark, url, "product_facts", options or {}, num_partitions, lower, upper)
 
 
 def report_from_database(spark: SparkSession, url: str, options: dict | None = None,
                          out: str | None = None, k: int = DEFAULT_K) -> DataFrame:
     """The sales report from the rep facts in the SQL database at ``url``; returns the
     top reps per year."""
-    from . import schemas
     from .config import materialize
     from .plans.publish import read_facts_table
     base = _out(spark, "report", out)
-    facts = read_facts_table(spark, url, "rep_facts", schemas.REP_FACTS, options or {})
+    facts = read_facts_table(spark, url, "rep_facts", options or {})
     sales_report_to(materialize(facts), base, k)
     return spark.read.parquet(f"{base}/top_reps_per_year").orderBy("year", "rank")
 
@@ -601,21 +624,21 @@ def warehouse_end_to_end(spark: SparkSession, folder: str, year: int = DEFAULT_Y
     """Load, fact build, optional publish, the four warehouse queries and the
     report, each stage written before the next starts; returns the top reps
     per year."""
-    from .plans.catalog import forget
+    from .config import temporary_stage
     from .plans.load import build_normalized
     from .plans.publish import publish_facts, write_facts, write_normalized
     from .plans.warehouse import product_facts, rep_facts, sales_calendar
     from .sources.inputs import read_inputs
     base = _out(spark, "warehouse", out)
-    forget(spark, folder)
-    tables = build_normalized(read_inputs(spark, folder))
-    written = write_normalized(tables, f"{base}/db")
+    with temporary_stage(spark):
+        tables = build_normalized(read_inputs(spark, folder), keep_transactions=False)
+        written = write_normalized(tables, f"{base}/db")
     calendar = sales_calendar(written["salestxn"])
     pf, rf = write_facts(product_facts(calendar, written["products"], written["customers"]),
                          rep_facts(calendar, written["products"], written["reps"]),
                          f"{base}/facts")
     if jdbc_url:
-        publish_facts(tables, pf, rf, jdbc_url, jdbc_options or {})
+        publish_facts(pf, rf, jdbc_url, jdbc_options or {})
     if product is None:
         best = reports.best_selling_product(pf, year).first()
         product = best.prodName if best else ""

@@ -6,60 +6,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from .. import schemas
-from ..sources.tables import jdbc_column_types, read_jdbc, read_replaced, replace_table, write_jdbc
+from ..config import materialize, temporary_stage
+from ..sources.database import column_types, read_jdbc, replace_rows, stored_version
+from ..sources.tables import read_replaced, replace_table
+from .incremental import IncrementalState
 from .integrity import check_column_limits
 from .load import NormalizedTables
+from .refresh import changed_months, month_facts
 
 
 class LimitViolation(ValueError):
     """A value does not fit the warehouse's declared column types."""
 
 
-FACT_TEXT_WIDTHS = {"quarter": 30}
+FACTS = {"product_facts": schemas.PRODUCT_FACTS, "rep_facts": schemas.REP_FACTS}
+FACT_TYPES = {name: column_types(schema, {"quarter": 30}, bigint={"totalSold"}) for name, schema in FACTS.items()}
+VERSION_TABLE = "facts_version"  # which version of the sales tables the published facts follow
 
 
-def fact_column_types(schema, url: str = "") -> str:
-    return jdbc_column_types(schema, FACT_TEXT_WIDTHS, bigint={"totalSold"}, url=url)
-
-
-def require_within_limits(t: NormalizedTables, pf: DataFrame, rf: DataFrame) -> DataFrame:
-    """Fail when a value of a published column does not fit its declared type.
-    Dimension columns that are not published (such as long customer names)
-    are reported by the check but do not stop the publish."""
-    report = check_column_limits({"products": t.products, "customers": t.customers,
-                                  "reps": t.reps, "product_facts": pf, "rep_facts": rf})
-    published = F.col("table_name").isin("product_facts", "rep_facts")
-    bad = report.where(published & (F.col("violations") > 0)).collect()
+def require_within_limits(facts: dict[str, DataFrame]) -> None:
+    """Fail when a value of a published column does not fit its declared type."""
+    bad = check_column_limits(facts).where(F.col("violations") > 0).collect()
     if bad:
         cols = ", ".join(f"{r.table_name}.{r.column_name} ({r.violations})" for r in bad)
         raise LimitViolation(f"values beyond the warehouse column types: {cols}")
-    return report
 
 
-def publish_facts(t: NormalizedTables, pf: DataFrame, rf: DataFrame, url: str,
-                  options: dict) -> DataFrame:
-    """Check column limits, then replace ``product_facts`` and ``rep_facts`` in
-    the database; returns product_facts read back."""
-    require_within_limits(t, pf, rf)
-    write_jdbc(pf, url, "product_facts", fact_column_types(schemas.PRODUCT_FACTS, url), options)
-    write_jdbc(rf, url, "rep_facts", fact_column_types(schemas.REP_FACTS, url), options)
-    spark = pf.sparkSession
-    return read_facts_table(spark, url, "product_facts", schemas.PRODUCT_FACTS, options)
+def publish_facts(pf: DataFrame, rf: DataFrame, url: str, options: dict) -> DataFrame:
+    """Check column limits, then replace ``product_facts`` and ``rep_facts`` in the database,
+    both at once; returns product_facts read back."""
+    facts = {"product_facts": pf, "rep_facts": rf}
+    require_within_limits(facts)
+    with temporary_stage(pf.sparkSession):
+        replace_rows(facts, url, options, FACT_TYPES, measure="totalSold")
+    return read_facts_table(pf.sparkSession, url, "product_facts", options)
 
 
-def read_facts_table(spark: SparkSession, url: str, table: str, schema: T.StructType,
-                     options: dict) -> DataFrame:
-    """A fact table from the database, read by twelve tasks, one for each month."""
-    return read_jdbc(spark, url, table, options, partition_column="month", lower=1, upper=13,
-                     num_partitions=12, schema=schema)
+def publish_changes(state: IncrementalState, reps: DataFrame, url: str, options: dict) -> None:
+    """Bring the facts in the database up to the latest version of the sales tables.
 
-
-def read_product_facts(spark: SparkSession, url: str, options: dict, num_partitions: int,
-                       lower: int, upper: int) -> DataFrame:
-    """product_facts from the database in parallel ranges of prodID."""
-    return read_jdbc(spark, url, "product_facts", options, partition_column="prodID",
-                     lower=lower, upper=upper, num_partitions=num_partitions,
-                     schema=schemas.PRODUCT_FACTS)
+    Only months whose facts changed since the version they follow are computed and replaced.
+    The version is stored with them, so a run that was stopped is caught up by the next.
+    """
+    since, latest = stored_version(state.spark, url, options, VERSION_TABLE), state.version.number
+    if since == latest:
+        return
+    months = changed_months(state, since)
+    with temporary_stage(state.spark):
+        facts = {name: materialize(df) for name, df in month_facts(state, reps, months).items()}
+        require_within_limits(facts)
+        replaced = f"{{year}} * 100 + {{month}} IN ({', '.join(map(str, months)) or 0})"
+        replace_rows(facts, url, options, FACT_TYPES, "totalSold", replaced, (VERSION_TABLE, latest))
+
+
+def read_facts_table(spark: SparkSession, url: str, table: str, options: dict, num_partitions: int = 12,
+                     lower: int | None = None, upper: int | None = None) -> DataFrame:
+    """A fact table from the database: product_facts in parallel ranges of prodID, rep_facts of repID."""
+    key = {"product_facts": "prodID", "rep_facts": "repID"}[table]
+    return read_jdbc(spark, url, table, options, key, num_partitions, lower, upper, FACTS[table])
 
 
 def write_normalized(t: NormalizedTables, folder: str) -> dict:

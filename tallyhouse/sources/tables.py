@@ -1,5 +1,4 @@
-"""Table sinks: replace, validated append, and an external SQL warehouse
-over JDBC (partitioned parallel reads, batched typed writes)."""
+"""Table sinks: replace and validated append."""
 
 from __future__ import annotations
 
@@ -99,57 +98,3 @@ def append_table(batch: DataFrame, path: str, schema: T.StructType, key: str) ->
                 raise BatchRejected(f"{key} values already in the table")
     ordered.write.mode("append").parquet(path)
     return read_table(spark, path, schema)
-
-
-# ---------------------------------------------------------------- JDBC
-
-def jdbc_column_types(schema: T.StructType, text_widths: dict, bigint: set,
-                      url: str = "") -> str:
-    """``createTableColumnTypes`` for a schema: VARCHAR(n) text, INT integers,
-    BIGINT for the named wide columns.
-
-    Spark's Derby dialect binds a null string as CLOB, which Derby refuses for
-    a VARCHAR column, so on Derby text columns keep the dialect's CLOB (the
-    width limits are checked before writing instead)."""
-    derby = url.startswith("jdbc:derby:")
-    out = []
-    for f in schema.fields:
-        if isinstance(f.dataType, T.StringType):
-            width = text_widths.get(f.name, 255)
-            if not derby:
-                out.append(f"{f.name} VARCHAR({width})")
-        elif f.name in bigint:
-            out.append(f"{f.name} BIGINT")
-        else:
-            out.append(f"{f.name} INT")
-    return ", ".join(out)
-
-
-def write_jdbc(df: DataFrame, url: str, table: str, column_types: str, options: dict,
-               batch_size: int = 10_000) -> None:
-    """Drop and recreate ``table`` with the declared column types and insert
-    the rows as batched, typed parameters (no SQL text is built from values)."""
-    (df.write.format("jdbc").mode("overwrite")
-     .option("url", url).option("dbtable", table)
-     .option("createTableColumnTypes", column_types)
-     .option("batchsize", str(batch_size))
-     .options(**options).save())
-
-
-def read_jdbc(spark: SparkSession, url: str, table: str, options: dict,
-              partition_column: str | None = None, lower: int | None = None,
-              upper: int | None = None, num_partitions: int = 1,
-              schema: T.StructType | None = None) -> DataFrame:
-    """Read a table, in ``num_partitions`` parallel ranges of a numeric column
-    when one is given.  The first and last ranges are open-ended and the first
-    also takes null keys, so every row is read whatever the bounds."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    reader = reader.options(**options)
-    if partition_column is not None and num_partitions > 1:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower)).option("upperBound", str(upper))
-                  .option("numPartitions", str(num_partitions)))
-    df = reader.load()
-    if schema is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return df
