@@ -276,6 +276,13 @@ def xml_scan_records(spark: SparkSession, folder: str) -> DataFrame:
     return scan_transaction_documents(read_inputs(spark, folder).txn_xml).drop("modified_at")
 
 
+def xml_scan_large_file(spark: SparkSession, path: str) -> DataFrame:
+    """Sale records of one XML file that may be too large for a single task."""
+    from .sources.large_xml import read_large_xml
+    from .sources.xml import TXN_CHILDREN
+    return read_large_xml(spark, path, "txn", TXN_CHILDREN)
+
+
 def xml_scan_file_pattern(spark: SparkSession, folder: str, pattern: str = "sales_txn_*.xml"
                           ) -> DataFrame:
     from .plans.files import batch_files

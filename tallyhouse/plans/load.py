@@ -49,7 +49,7 @@ def roster_records(rep_xml: DataFrame, pattern: str | None = ROSTER_PATTERN,
                    validate: bool = True) -> DataFrame:
     """Rep records of the roster documents (all documents when ``pattern`` is
     None) with ``repID`` parsed from rID."""
-    return (scan_roster(rep_xml, pattern, validate)
+    return (scan_roster(rep_xml, pattern, validate, only_reps=True)
             .withColumn("repID", parse_roster_id("rID")))
 
 
@@ -159,12 +159,11 @@ def build_normalized(raw: RawInputs, pattern: str = TXN_PATTERN,
     exists.  A job that writes the transactions once, and reads them there, needs no copy
     of them beforehand: ``keep_transactions=False``.
     """
-    # Every document the load reads is checked in one pass before any parsing.
-    docs = (select_documents(raw.rep_xml, roster_pattern)
-            .unionByName(select_documents(raw.txn_xml, pattern)))
-    require_well_formed(docs, "roster or batch")
+    # Every document the load reads is checked before any parsing.
+    require_well_formed(select_documents(raw.rep_xml, roster_pattern), "rep roster", "rep")
+    others = require_well_formed(select_documents(raw.txn_xml, pattern), "transaction batch")
     reps = build_reps(raw.rep_xml, roster_pattern, documents_checked=True)
-    records = materialize(with_parsed(source_records(raw, pattern, validate=False)))
+    records = materialize(with_parsed(source_records(raw, pattern, others)))
     accepted = number_accepted(records)
     products, customers = build_dimensions(accepted)
     transactions = resolve_keys(accepted, products, customers)

@@ -33,17 +33,18 @@ def feed_records(txn_feed: DataFrame) -> DataFrame:
             .select(*RECORD_COLUMNS))
 
 
-def xml_records(txn_xml: DataFrame, pattern: str = TXN_PATTERN, validate: bool = True
+def xml_records(txn_xml: DataFrame, pattern: str = TXN_PATTERN, others: int | None = None
                 ) -> DataFrame:
-    return (scan_transaction_documents(txn_xml, pattern, validate)
+    return (scan_transaction_documents(txn_xml, pattern, others)
             .withColumn("source", F.lit("xml"))
             .select(*RECORD_COLUMNS))
 
 
-def source_records(raw: RawInputs, pattern: str = TXN_PATTERN, validate: bool = True
+def source_records(raw: RawInputs, pattern: str = TXN_PATTERN, others: int | None = None
                    ) -> DataFrame:
-    """All source records of the feed and the matching XML batches."""
-    return feed_records(raw.txn_feed).unionByName(xml_records(raw.txn_xml, pattern, validate))
+    """All source records of the feed and the matching XML batches (``others`` as in
+    ``scan_transaction_documents``)."""
+    return feed_records(raw.txn_feed).unionByName(xml_records(raw.txn_xml, pattern, others))
 
 
 def with_parsed(records: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import xml.etree.ElementTree as ET
 import xml.parsers.expat
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 from pyspark.sql.functions import pandas_udf
 
 from ..functions.parsing import matches_glob
@@ -71,8 +71,14 @@ def select_documents(docs: DataFrame, pattern: str) -> DataFrame:
     return deal_documents(docs.where(matches_glob("file_name", pattern)))
 
 
-def require_well_formed(docs: DataFrame, what: str) -> None:
-    """Fail before anything is written when a document is not well-formed XML.
+def _other_children(record: str) -> Column:
+    """Whether the root of a document has element children of another name than ``record``."""
+    return F.xpath_boolean("content", F.lit(f"/*/*[name() != '{record}']"))
+
+
+def require_well_formed(docs: DataFrame, what: str, record: str = "txn") -> int:
+    """Fail before anything is written when a document is not well-formed XML.  Returns the
+    number of documents whose root also has children other than ``record``.
 
     Every document is parsed by Spark's strict XML parser (an XPath test,
     which raises on the first malformed document), so the check stays in the
@@ -80,11 +86,12 @@ def require_well_formed(docs: DataFrame, what: str) -> None:
     check; at most a small sample of names reaches the driver.
     """
     # The parser gives null for a null or empty text.
-    blank = F.count_if(F.xpath_boolean("content", F.lit("true()")).isNull())
+    other = _other_children(record)
     failure = None
     try:
-        if not docs.select(blank).first()[0]:
-            return
+        blank, others = docs.select(F.count_if(other.isNull()), F.count_if(other)).first()
+        if not blank:
+            return others
     except Exception as error:
         failure = error
     bad = docs.where(~well_formed("content")).select("file_name")
@@ -95,6 +102,41 @@ def require_well_formed(docs: DataFrame, what: str) -> None:
     raise MalformedDocumentError(f"{what}: {count} not well-formed XML, such as: {names}")
 
 
+class Records:
+    """A strict parser that gives one row per child of the root: its attributes and the first
+    text of each field."""
+
+    def __init__(self, fields: list[str], attributes: list[str] = ()):
+        self.fields, self.attributes, self.rows, self.depth, self.field = fields, attributes, [], 0, None
+        self.parser = xml.parsers.expat.ParserCreate("utf-8")
+        self.parser.buffer_text = True
+        self.parser.StartElementHandler = self.start
+        self.parser.EndElementHandler = self.end
+        self.parser.CharacterDataHandler = self.text
+
+    def start(self, name, attributes):
+        self.depth += 1
+        if self.depth == 2:
+            self.rows.append({a: attributes.get(a) for a in self.attributes} | dict.fromkeys(self.fields))
+        elif self.depth == 3 and name in self.fields and self.rows[-1][name] is None:
+            self.field, self.rows[-1][name] = name, ""
+
+    def end(self, name):
+        self.depth -= 1
+        if self.depth == 2:
+            self.field = None
+
+    def text(self, data):
+        if self.field:
+            self.rows[-1][self.field] += data
+
+    def finished(self) -> list[dict]:
+        """Rows of the records that have ended."""
+        whole = len(self.rows) - (self.depth > 1)
+        done, self.rows = self.rows[:whole], self.rows[whole:]
+        return done
+
+
 def _children_schema(row_tag: str, children: list[str], attributes: list[str] = ()):
     fields = [T.StructField("_" + a, T.StringType()) for a in attributes]
     fields += [T.StructField(c, _A) for c in children]
@@ -119,29 +161,58 @@ def shred_records(docs: DataFrame, row_tag: str, children: list[tuple[str, str]]
     return exploded.select(*cols)
 
 
-def scan_transaction_documents(txn_xml: DataFrame, pattern: str = TXN_PATTERN,
-                               validate: bool = True) -> DataFrame:
+def every_child(docs: DataFrame, record: str, children: list[tuple[str, str]], attributes: list[str] = (),
+                others: int = 0) -> DataFrame:
+    """``shred_records`` for all element children of each root, whatever their names.
+
+    Spark's parser finds elements by name, so it cannot place them among others.  ``others``
+    is the number of documents that have any (see ``require_well_formed``); only those
+    are parsed in Python.
+    """
+    if not others:
+        return shred_records(docs, record, children, attributes)
+    fields = [f for f, _ in children]
+    row = T.StructType([T.StructField(c, T.StringType()) for c in [*attributes, *fields]])
+
+    @pandas_udf(T.ArrayType(row))
+    def parse(content: pd.Series) -> pd.Series:
+        def rows(text: str) -> list[dict]:
+            found = Records(fields, attributes)
+            found.parser.Parse(text, True)
+            return found.finished()
+        return content.map(rows)
+
+    mixed = docs.where(_other_children(record)).select(
+        "file_name", "modified_at", F.posexplode(parse("content")).alias("_p", "_r"))
+    plain = shred_records(docs.where(~_other_children(record)), record, children, attributes)
+    return plain.unionAll(mixed.select(
+        "file_name", "modified_at", (F.col("_p") + 1).cast("long").alias("pos"),
+        *[F.col(f"_r.{a}").alias(a) for a in attributes], *[F.col(f"_r.{c}").alias(out) for c, out in children]))
+
+
+def scan_transaction_documents(txn_xml: DataFrame, pattern: str = TXN_PATTERN, others: int | None = None
+                               ) -> DataFrame:
     """Sale records of the matching batch documents: src_file, src_pos,
-    modified_at and the seven text fields."""
+    modified_at and the seven text fields.  Every element child of a root is a record.
+
+    The documents are checked first, unless the caller has done so and passes what
+    ``require_well_formed`` found."""
     docs = select_documents(txn_xml, pattern)
-    if validate:
-        require_well_formed(docs, "transaction batch")
-    recs = shred_records(docs, "txn", TXN_CHILDREN)
+    if others is None:
+        others = require_well_formed(docs, "transaction batch")
+    recs = every_child(docs, "txn", TXN_CHILDREN, others=others)
     return recs.withColumnsRenamed({"file_name": "src_file", "pos": "src_pos"})
 
 
-def scan_roster(rep_xml: DataFrame, pattern: str | None = None, validate: bool = True
+def scan_roster(rep_xml: DataFrame, pattern: str | None = None, validate: bool = True, only_reps: bool = False
                 ) -> DataFrame:
     """Rep records: file_name, pos, rID (as written) and the first text of
-    firstName, lastName and territory."""
+    firstName, lastName and territory.  Every element child of a root is a record, or,
+    with ``only_reps``, every ``<rep>``."""
     docs = deal_documents(rep_xml) if pattern is None else select_documents(rep_xml, pattern)
-    if validate:
-        require_well_formed(docs, "rep roster")
-    strange = docs.where(F.xpath_boolean("content", F.lit("/*/*[name() != 'rep']"))).select("file_name")
-    if found := strange.first():
-        raise ValueError(f"rep roster {found.file_name}: the root has children other than <rep>")
-    return shred_records(docs, "rep", [(c, c) for c in ROSTER_CHILDREN], attributes=["rID"],
-                         keep=["file_name", "modified_at"]).drop("modified_at")
+    others = require_well_formed(docs, "rep roster", "rep") if validate else 0
+    return every_child(docs, "rep", [(c, c) for c in ROSTER_CHILDREN], ["rID"],
+                       0 if only_reps else others).drop("modified_at")
 
 
 def descendant_values(docs: DataFrame, tag: str) -> DataFrame:

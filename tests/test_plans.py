@@ -38,7 +38,7 @@ def test_top_k_per_year_limits_before_the_shuffle(spark, folder):
 
 def test_load_hot_path_has_no_python(spark, folder):
     raw = read_inputs(spark, folder)
-    parsed = with_parsed(source_records(raw, validate=False))
+    parsed = with_parsed(source_records(raw, others=0))
     p = plan(parsed)
     assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p
     assert "from_xml" in p

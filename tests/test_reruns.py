@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import jobs, schemas
 from tallyhouse.config import table_path
-from tallyhouse.plans.load import build_normalized
+from tallyhouse.plans.load import build_normalized, build_reps
 from tallyhouse.plans.refresh import read_facts
 from tallyhouse.plans.warehouse import product_facts, sales_calendar
 from tallyhouse.sources import xml as X
@@ -90,5 +90,20 @@ def test_texts_with_comments_and_other_children(spark):
     assert [r.value for r in X.descendant_values(docs, "c").orderBy("ord").collect()] == ["AB", "CD&", ""]
     with pytest.raises(X.MalformedDocumentError):
         X.require_well_formed(docs.withColumn("content", F.lit("")), "batch")
-    with pytest.raises(ValueError, match="other than"):
-        X.scan_roster(docs.withColumn("content", F.lit("<reps><rep/><manager/></reps>")))
+
+
+def test_other_children_of_a_root_are_records_too(spark):
+    when = dt.datetime(2020, 1, 1)
+    batch = "<txns><head><date>a</date></head><txn><date>b</date><cust/></txn><!-- x --><txn/><end/></txns>"
+    docs = spark.createDataFrame([("sales_txn_1.xml", when, batch),
+                                  ("sales_txn_2.xml", when, "<txns><txn><date>c</date></txn></txns>")], schemas.DOCUMENT)
+    got = X.scan_transaction_documents(docs).select("src_file", "src_pos", "date", "cust").collect()
+    assert sorted(map(tuple, got)) == [("sales_txn_1.xml", 1, "a", None), ("sales_txn_1.xml", 2, "b", ""),
+                                       ("sales_txn_1.xml", 3, None, None), ("sales_txn_1.xml", 4, None, None),
+                                       ("sales_txn_2.xml", 1, "c", None)]
+    assert {r.file_name: r.records for r in X.record_counts(docs).collect()} == {"sales_txn_1.xml": 4, "sales_txn_2.xml": 1}
+    rep = '<rep rID="r07"><firstName>F</firstName><lastName>L</lastName><territory>T</territory></rep>'
+    roster = spark.createDataFrame([("rep_roster.xml", when, f'<reps><manager rID="9"/>{rep}</reps>')], schemas.DOCUMENT)
+    assert sorted(map(tuple, X.scan_roster(roster).collect())) == [
+        ("rep_roster.xml", 1, "9", None, None, None), ("rep_roster.xml", 2, "r07", "F", "L", "T")]
+    assert [tuple(r) for r in build_reps(roster).collect()] == [(7, "F", "L", "T")]
