@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-FREQUENT_KEYS = 1000  # bounds what is broadcast
+SMALL_TABLE = 100_000  # rows; a table up to this size is broadcast whole
+FREQUENT_KEYS = 1000   # bounds what is broadcast of a larger one
 _TRACKED = 20         # keys that the sketch follows for each one wanted
 
 
@@ -21,8 +22,8 @@ def frequent_keys(rows: DataFrame, key: str, most: int = FREQUENT_KEYS) -> DataF
     return top.select(F.explode("top.item").alias(key)).where(F.col(key).isNotNull())
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread: str, frequent: DataFrame | None = None
-            ) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread: str, frequent: DataFrame | None = None,
+            small_table: int = SMALL_TABLE) -> DataFrame:
     """``rows`` with the other columns of ``table``, null where its ``key`` has no such value.
 
     ``key`` must be unique in ``table``.  ``frequent`` holds the keys to match without a
@@ -30,6 +31,9 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread: str, frequent:
     ``spread`` names a column with many values, by which rows that need no
     match are dealt out.
     """
+    if table.limit(small_table + 1).count() <= small_table:
+        return rows.join(F.broadcast(table), key, "left").select(
+            *rows.columns, *[c for c in table.columns if c != key])
     frequent = frequent_keys(rows, key) if frequent is None else frequent
     values = [c for c in table.columns if c != key]
     keyed = table.select(F.col(key).alias("_key"), F.struct(*values).alias("_found"))

@@ -17,6 +17,7 @@ from .. import schemas
 from ..config import materialize
 from ..functions.parsing import parse_roster_id
 from ..operators.dimensions import first_seen, first_value
+from ..operators.lookups import look_up
 from ..operators.sequence import assign_sequence
 from ..sources.inputs import RawInputs
 from ..sources.xml import (ROSTER_PATTERN, TXN_PATTERN, require_well_formed, scan_roster,
@@ -130,10 +131,10 @@ def resolve_keys(numbered: DataFrame, products: DataFrame, customers: DataFrame)
     """Swap product and customer names for their keys.  The result keeps the
     record's location (src_file, src_pos) next to the salestxn columns.
 
-    Spark broadcasts a dimension that is small enough; otherwise adaptive execution
-    splits the partitions of names that carry a large share of the records."""
-    with_prod = numbered.join(products, "prod", "left")
-    with_cust = with_prod.join(customers.select("cust", "custID"), "cust", "left")
+    Names that carry a large share of the records, such as a wholesale customer, are looked
+    up without a shuffle (see ``operators.lookups``)."""
+    with_prod = look_up(numbered, products, "prod", spread="txnID")
+    with_cust = look_up(with_prod, customers.select("cust", "custID"), "cust", spread="txnID")
     return with_cust.select(
         "txnID", "prodID", "custID", F.col("rep_id").alias("repID"),
         F.col("parsed_date").alias("date"), F.col("qty_value").alias("qty"),
