@@ -338,6 +338,49 @@ def territory_sales_at_sale_date(spark: SparkSession, folder: str) -> DataFrame:
     return run(load_salestxn(spark, folder), _dated_rosters(spark, folder))
 
 
+def rep_dimension_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes the rep dimension with its history under ``out`` and returns it read back."""
+    from .plans.rosters import rep_versions
+    from .sources.tables import replace_table
+    versions = rep_versions(_dated_rosters(spark, folder))
+    return replace_table(versions, f"{_out(spark, 'reps', out)}/rep_dim", versions.schema)
+
+
+def build_star_schema(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes date_dim, product_dim, customer_dim, rep_dim and the fact table sales_fact under
+    ``out``, checks that every key resolves, and returns the fact table read back."""
+    from .plans import star
+    from .plans.rosters import rep_versions
+    from .sources.tables import replace_table
+    base, t = _out(spark, "star", out), _normalized(spark, folder)[1]
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        return replace_table(df, f"{base}/{name}", df.schema)
+
+    versions = rep_versions(_dated_rosters(spark, folder))
+    reps = store("rep_dim", star.rep_dimension(versions))
+    dimensions = {"dateKey": store("date_dim", star.date_dimension(t.salestxn)),
+                  "prodID": store("product_dim", t.products), "custID": store("customer_dim", t.customers),
+                  "repKey": reps}
+    fact = store("sales_fact", star.sales_fact(t.salestxn, reps))
+    star.require_resolved(fact, dimensions)
+    return fact
+
+
+def monthly_sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's sales figure grew as later files arrived."""
+    from .plans.changes import monthly_restatements
+    return monthly_restatements(_normalized(spark, folder)[1].records.where("accepted"))
+
+
+def sales_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """What drove each product's change in sales from year to year, spellings merged."""
+    from .plans.changes import sales_change_drivers as run
+    from .plans.variants import merge_name_variants as merge
+    products, _, sales = merge(_normalized(spark, folder)[1])
+    return run(sales, products)
+
+
 def rep_cross_territory_share(spark: SparkSession, folder: str, min_share: float = 0.05
                               ) -> DataFrame:
     from .plans.patterns import rep_cross_territory_share as run

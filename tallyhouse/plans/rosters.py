@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ..config import materialize
 from ..functions.parsing import parse_int
+from ..operators.sequence import assign_sequence
 from .load import roster_records, validate_roster
 
 
@@ -44,6 +45,29 @@ def territory_periods(rosters: DataFrame) -> DataFrame:
                          F.lead("roster_date").over(by_date).alias("until"))
 
 
+def rep_versions(rosters: DataFrame) -> DataFrame:
+    """The rep dimension with its history: one row per rep and period in which name and
+    territory stayed the same.
+
+    A version begins with the first roster that lists the rep, or lists it with another
+    name or territory than the latest one before; a roster without the rep ends nothing.
+    repKey numbers versions by their first day, then repID, so later rosters change no
+    earlier key.  valid_to is null for a rep's last version, and last_listed is the
+    latest roster of the version that has the rep.
+    """
+    by_date = Window.partitionBy("repID").orderBy("roster_date")
+    what = F.struct("firstName", "lastName", "territory")
+    marked = rosters.withColumn("begins", (~what.eqNullSafe(F.lag(what).over(by_date))).cast("int"))
+    versions = (marked.withColumn("version", F.sum("begins").over(by_date))
+                .groupBy("repID", "version", "firstName", "lastName", "territory")
+                .agg(F.min("roster_date").alias("valid_from"), F.max("roster_date").alias("last_listed")))
+    following = F.lead("valid_from").over(Window.partitionBy("repID").orderBy("valid_from"))
+    return (assign_sequence(versions.withColumn("valid_to", F.date_sub(following, 1)),
+                            ["valid_from", "repID"], "repKey")
+            .select("repKey", "repID", "firstName", "lastName", "territory", "valid_from", "valid_to",
+                    "last_listed"))
+
+
 def territory_sales_at_sale_date(salestxn: DataFrame, rosters: DataFrame) -> DataFrame:
     """Yearly sales by the territory each rep held on the sale date, next to the
     credit by the territories of the latest rosters.
