@@ -610,6 +610,21 @@ def fact_refresh_upsert(spark: SparkSession, folder: str, groups: int = 3,
     return read_facts(spark, f"{base}/facts")[1]
 
 
+def apply_corrected_files(tables: str, files: DataFrame, records: DataFrame, reps: DataFrame, facts: str
+                          ) -> DataFrame:
+    """Takes in ``files`` (src_file) that were delivered again with corrected content: their
+    ``records``, as ``plans.records`` gives them, replace those loaded earlier from the same files
+    into the incremental tables under ``tables``, and the facts under ``facts`` follow.  Returns
+    salestxn afterwards."""
+    from .plans.incremental import IncrementalState
+    from .plans.records import with_parsed
+    from .plans.refresh import refresh_facts
+    state = IncrementalState(files.sparkSession, tables)
+    state.correct(files, with_parsed(records))
+    refresh_facts(state, reps, facts)
+    return state.transactions()
+
+
 def sales_table_versions(spark: SparkSession, folder: str, groups: int = 5, out: str | None = None
                          ) -> DataFrame:
     """Loads the batch files in ``groups`` consecutive groups, each as a new version of the

@@ -17,7 +17,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from .files import create_text, delete_own, names_in, read_text
 
@@ -66,10 +66,10 @@ class VersionedTables:
             return self.spark.createDataFrame([], schema)
         return self._rows(name, folders, schema)
 
-    def _rows(self, name: str, folders: list[str], schema: T.StructType) -> DataFrame:
-        """Folders of a table, which Spark takes for partitions by ``piece``."""
+    def _rows(self, name: str, folders: list[str], schema: T.StructType, *more: Column) -> DataFrame:
+        """The rows in some folders of a table, which Spark takes for partitions by ``piece``."""
         return (self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}")
-                .parquet(*[f"{self.folder}/{f}" for f in folders]).select(*schema.fieldNames()))
+                .parquet(*[f"{self.folder}/{f}" for f in folders]).select(*schema.fieldNames(), *more))
 
     # ------------------------------------------------------------ writing
 
@@ -98,10 +98,11 @@ class VersionedTables:
             delete_own(self.spark, f"{self.folder}/{folder}")
         self._pending.clear()
 
-    def extended(self, base: Version, name: str, df: DataFrame, by: list[str] = ()) -> list:
-        """The folders of a table of ``base`` with the rows of ``df`` added, merged where
-        there are many; for ``commit``."""
-        parts = [*base.tables.get(name, []), [self.write(df, name, by), 0]]
+    def extended(self, base: Version, name: str, df: DataFrame, by: list[str] = (), parts: list | None = None
+                 ) -> list:
+        """The folders of a table of ``base``, or ``parts``, with the rows of ``df`` added, merged
+        where there are many; for ``commit``."""
+        parts = [*(base.tables.get(name, []) if parts is None else parts), [self.write(df, name, by), 0]]
         level = 0
         while len(same := [f for f, at in parts if at == level]) >= FANOUT:
             merged = self.write(self._rows(name, same, df.schema).hint("rebalance", *by), name, by)
@@ -109,6 +110,24 @@ class VersionedTables:
             level += 1
         return parts
 
+    def without(self, base: Version, name: str, schema: T.StructType, gone: DataFrame, key: str,
+                by: list[str] = ()) -> list:
+        """The folders of a table of ``base`` without the rows whose ``key`` is in ``gone``; for
+        ``commit``.  Only folders that have such rows are written again."""
+        parts = base.tables.get(name, [])
+        if not parts:
+            return parts
+        piece = F.regexp_extract("_metadata.file_path", "/piece=([^/]+)", 1).alias("piece")
+        rows = self._rows(name, [f for f, _ in parts], schema, piece)
+        gone = gone.select(key).distinct()
+        hit = {r.piece for r in rows.join(gone, key, "left_semi").select("piece").distinct().collect()}
+        touched = [p for p in parts if p[0].rsplit("=", 1)[1] in hit]
+        if not touched:
+            return parts
+        left = self._rows(name, [f for f, _ in touched], schema).join(gone, key, "left_anti")
+        rewritten = self.write(left.hint("rebalance", *by), name, by)
+        return [p for p in parts if p not in touched] + [[rewritten, max(level for _, level in touched)]]
+
     def restore(self, number: int) -> Version:
         """Make the tables what they were in version ``number``, as a new version."""
         old = self.get(number)
