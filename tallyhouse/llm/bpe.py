@@ -276,6 +276,29 @@ def encode(text: Column, vocabulary: str) -> Column:
     return ids(text)
 
 
+def decode_ids(packed: pa.Array, vocabulary: str) -> pa.Array:
+    """The decoded texts of packed ids; see ``decode``."""
+    name = token_names(vocabulary).__getitem__
+    return pa.array([" ".join(map(name, np.frombuffer(ids or b"", "<u4").tolist())) for ids in packed.to_pylist()],
+                    pa.string())
+
+
+def encode_and_decode(text: Column, vocabulary: str) -> Column:
+    """A struct of ``ids``, as ``encode`` gives them, and ``decoded``, the text they stand for.
+
+    Both come from one Python process, where two columns would take two with a vocabulary each.
+    """
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = word_encoder(vocabulary)
+        for texts in batches:
+            for run in text_runs(texts):
+                ids = pa.array(encoder.encode(run.to_pylist()), pa.binary())
+                yield pa.StructArray.from_arrays([ids, decode_ids(ids, vocabulary)], names=["ids", "decoded"])
+
+    return both(text)
+
+
 def decode(ids: Column, vocabulary: str) -> Column:
     """The tokens that packed ids stand for, separated by blanks.
 
@@ -283,11 +306,9 @@ def decode(ids: Column, vocabulary: str) -> Column:
     """
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        name = token_names(vocabulary).__getitem__
         for packed in batches:
             for run in text_runs(packed):
-                yield pa.array([" ".join(map(name, np.frombuffer(ids or b"", "<u4").tolist()))
-                                for ids in run.to_pylist()], pa.string())
+                yield decode_ids(run, vocabulary)
 
     return texts(ids)
 
