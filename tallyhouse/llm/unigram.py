@@ -17,6 +17,7 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -25,7 +26,9 @@ from ..config import materialize, table_path
 from .batches import text_runs
 
 BLANK = "▁"  # stands for the blank before a word
-CACHED_WORDS = 300_000  # per process, to bound its memory
+CACHED_WORDS = 600_000  # per process, to bound its memory
+RUN_BYTES = 1 << 22  # text counted at once; more words share more prefixes
+WORD_BATCHES = 20  # Arrow batches of distinct words cut at once, for the same reason
 ROUNDS = 2
 
 
@@ -44,24 +47,28 @@ class TokenCounter:
 
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
-        self.longest = max(map(len, scores), default=1)
+        # Every end of a piece, so that a search back from the end of a prefix stops early.
+        self.ends = {piece[i:]: -math.inf for piece in scores for i in range(len(piece))} | scores
         self.unknown_score = min(scores.values(), default=0.0) - 10
         self.cache: dict[str, int] = {}
 
     def cuts(self, words: Iterable[str]) -> Iterator[tuple[str, list[int], list[int]]]:
         """Each word, in sorted order, with the token count of all its prefixes and where
         the last piece of each starts.  The lists are reused for the next word."""
-        get, longest, unknown = self.scores.get, self.longest, self.unknown_score
+        get, unknown = self.ends.get, self.unknown_score
         before, best, tokens, starts = "", [0.0], [0], [0]
         for word in sorted(words):
             shared = len(os.path.commonprefix((before, word)))
             del best[shared + 1:], tokens[shared + 1:], starts[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 top, first = -math.inf, -1
-                for start in range(max(0, end - longest), end):
+                for start in range(end - 1, -1, -1):
                     score = get(word[start:end])
-                    if score is not None and best[start] + score > top:
-                        top, first = best[start] + score, start
+                    if score is None:
+                        break
+                    score += best[start]
+                    if score >= top:
+                        top, first = score, start
                 if best[end - 1] + unknown > top:
                     top, first = best[end - 1] + unknown, end - 1
                     tokens.append(tokens[first] + len(word[first].encode("utf-8", "replace")))
@@ -111,7 +118,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """Every distinct word of the column ``text`` and how often it occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in text_runs(batch["text"]):
+            for run in text_runs(batch["text"], RUN_BYTES):
                 found = Counter()
                 for text in run.drop_null().to_pylist():
                     found.update(text.split())
@@ -135,8 +142,9 @@ def learn_scores(docs: DataFrame, pieces: list[str], rounds: int = ROUNDS) -> di
     words = materialize(word_counts(docs))
     for _ in range(rounds):
         def cut(batches: Iterator[pa.RecordBatch], counter=TokenCounter(scores)) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                known = dict(zip((BLANK + w for w in batch["word"].to_pylist()), batch["n"].to_pylist()))
+            for some in batched(batches, WORD_BATCHES):
+                known = {BLANK + w: n for batch in some
+                         for w, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist())}
                 found = counter.count_pieces(known)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
@@ -163,7 +171,7 @@ def token_count(text: Column, scores: dict[str, float]) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _counter(model)
         for texts in batches:
-            for run in text_runs(texts):
+            for run in text_runs(texts, RUN_BYTES):
                 yield pa.array(counter.count(run.to_pylist()), pa.int64())
 
     return count(text)
