@@ -393,6 +393,32 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return run(load_salestxn(spark, folder))
 
 
+def customer_segments(spark: SparkSession, folder: str, k: int = 5, out: str | None = None) -> DataFrame:
+    """Divides the customers, spellings merged, into ``k`` groups of similar buying behaviour.
+    Writes ``segments`` and ``segment_profile`` under ``out`` and returns the segments read back."""
+    from .plans import segments
+    from .plans.variants import merge_name_variants as merge
+    from .sources.tables import replace_table
+    base = _out(spark, "segments", out)
+    _, customers, sales = merge(_normalized(spark, folder)[1])
+    found = segments.customer_segments(segments.buying_measures(sales, customers), k)
+    stored = replace_table(found, f"{base}/segments", found.schema)
+    profile = segments.segment_profile(stored)
+    replace_table(profile, f"{base}/segment_profile", profile.schema)
+    return stored
+
+
+def rep_activity(spark: SparkSession, folder: str, facts_table: str = "rep_facts_by_rep",
+                 reps_table: str = "reps_by_rep", out: str | None = None) -> DataFrame:
+    """What every rep has sold and when last, with reps who sold nothing.  Stores the rep facts and
+    the reps as catalog tables in buckets by rep, which are joined without a shuffle."""
+    from .plans.activity import rep_activity as run
+    from .sources.buckets import save_bucketed
+    base, w = _out(spark, "by-rep", out), _wh(spark, folder)
+    return run(save_bucketed(w.rep_facts, facts_table, f"{base}/rep_facts", "repID"),
+               save_bucketed(w.tables.reps, reps_table, f"{base}/reps", "repID"))
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     from .plans.patterns import products_bought_together as run
     t = _normalized(spark, folder)[1]
