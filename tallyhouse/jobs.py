@@ -408,6 +408,31 @@ def customer_segments(spark: SparkSession, folder: str, k: int = 5, out: str | N
     return stored
 
 
+def next_quarter_buyers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How likely each customer was to buy in the latest quarter, judged from earlier ones, and
+    whether it did.  Writes these rows (``latest_quarter``), their error (``error``) and the
+    probabilities for the coming quarter (``next_quarter``) under ``out``."""
+    from pyspark.sql import functions as F
+    from .config import materialize
+    from .plans import buyers
+    from .plans.variants import merge_name_variants as merge
+    from .sources.tables import replace_table
+    base = _out(spark, "buyers", out)
+    _, customers, sales = merge(_normalized(spark, folder)[1])
+    latest = sales.agg(F.max(buyers.quarter_number("date"))).first()[0] or 0
+    histories = materialize(buyers.buying_histories(sales, latest))
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        return replace_table(df, f"{base}/{name}", df.schema)
+
+    names = customers.select("custID", "cust")
+    coming = buyers.buy_probabilities(histories, latest + 1).drop("bought")
+    store("next_quarter", names.join(coming, "custID"))
+    predicted = store("latest_quarter", names.join(buyers.buy_probabilities(histories, latest), "custID"))
+    store("error", buyers.prediction_error(predicted))
+    return predicted
+
+
 def rep_activity(spark: SparkSession, folder: str, facts_table: str = "rep_facts_by_rep",
                  reps_table: str = "reps_by_rep", out: str | None = None) -> DataFrame:
     """What every rep has sold and when last, with reps who sold nothing.  Stores the rep facts and
