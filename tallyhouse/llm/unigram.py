@@ -26,7 +26,7 @@ from ..config import materialize, table_path
 from .batches import text_runs
 
 BLANK = "▁"  # stands for the blank before a word
-CACHED_WORDS = 600_000  # per process, to bound its memory
+CACHED_WORDS = 1_500_000  # per process, to bound its memory
 RUN_BYTES = 1 << 22  # text counted at once; more words share more prefixes
 WORD_BATCHES = 20  # Arrow batches of distinct words cut at once, for the same reason
 ROUNDS = 2
@@ -58,7 +58,11 @@ class TokenCounter:
         get, unknown = self.ends.get, self.unknown_score
         before, best, tokens, starts = "", [0.0], [0], [0]
         for word in sorted(words):
-            shared = len(os.path.commonprefix((before, word)))
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
             del best[shared + 1:], tokens[shared + 1:], starts[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 top, first = -math.inf, -1
