@@ -24,6 +24,7 @@ def save_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int |
     if path_exists(spark, path):
         raise ValueError(f"{path} exists already")
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sql(f"DROP TABLE IF EXISTS {name}_next")  # left by a run that was stopped here
     (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
      .option("path", path).saveAsTable(f"{name}_next"))
     spark.sql(f"DROP TABLE IF EXISTS {name}")
