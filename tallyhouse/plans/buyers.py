@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..config import materialize
@@ -55,9 +54,12 @@ def buy_probabilities(histories: DataFrame, quarter: int) -> DataFrame:
         return asked.select("custID", F.lit(share).alias("buy_probability"), "bought")
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(weightCol="weight", maxIter=100).fit(vector.transform(examples))
+    # The model itself can't be sent to tasks once the session has observed a query (``DataFrame.observe``),
+    # as it holds on to the session; its few weights can.
+    margin = sum((F.lit(float(w)) * F.col(c) for c, w in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
     # Rounded, as sums taken in another order differ in their last digits.
-    chance = F.round(vector_to_array("probability")[1], 6)
-    return model.transform(vector.transform(asked)).select("custID", chance.alias("buy_probability"), "bought")
+    chance = F.round(1 / (1 + F.exp(-margin)), 6)
+    return asked.select("custID", chance.alias("buy_probability"), "bought")
 
 
 def prediction_error(predicted: DataFrame) -> DataFrame:
