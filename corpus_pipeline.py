@@ -15,23 +15,28 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tallyhouse.config import materialize, table_path
 from tallyhouse.llm import bpe, exact, language, mixing, ngram_join
 
+CLEAR_SCORE = 0.6  # above it a language matches a text better than all others together
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language; fill in languages that are missing.
+    """Drop documents in no recognisable language, and those that are clearly in another one
+    than given; fill in languages that are missing.
 
     Without any labelled text there is nothing to recognise languages by: then every
-    text with a letter stays, and its language stays null.  A given language is trusted,
-    as the sample that languages are learned from can miss a rare one.
+    text with a letter stays, and its language stays null.  In doubt a given language is
+    trusted, as the sample that languages are learned from can miss a rare one, and related
+    languages share most of what a text is recognised by.
     """
     model = language.learn_languages(docs)
     if not model.languages:
         return docs.where(language.has_letter(F.col("text")))
     found = language.identify(F.col("text"), model, language.LEAST_SHARE)
     # The document is kept apart from what was found, whatever its columns are called.
-    both = docs.select(F.struct("*").alias("doc"), found["lang"].alias("found"))
-    kept = both.where(language.has_letter(F.col("doc.text"))
-                      & (F.col("doc.lang").isNotNull() | (F.col("found") != language.UNKNOWN)))
-    return kept.select(*[F.coalesce("doc.lang", "found").alias(c) if c == "lang" else F.col(f"doc.`{c}`")
+    both = docs.select(F.struct("*").alias("doc"), found.alias("found"))
+    fits = F.when(F.col("doc.lang").isNull(), F.col("found.lang") != language.UNKNOWN).otherwise(
+        (F.col("found.lang") == F.col("doc.lang")) | (F.col("found.score") < CLEAR_SCORE))
+    kept = both.where(language.has_letter(F.col("doc.text")) & fits)
+    return kept.select(*[F.coalesce("doc.lang", "found.lang").alias(c) if c == "lang" else F.col(f"doc.`{c}`")
                          for c in docs.columns])
 
 
