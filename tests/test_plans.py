@@ -4,12 +4,15 @@ load's hot path."""
 import contextlib
 import io
 import os
+from datetime import datetime
 
 import pytest
 
-from tallyhouse import jobs
+from tallyhouse import jobs, schemas
+from tallyhouse.config import materialize
+from tallyhouse.operators.sequence import number_tagged, tagged
 from tallyhouse.plans.load import resolve_keys
-from tallyhouse.plans.records import source_records, with_parsed
+from tallyhouse.plans.records import delivered_records, ordered_records, source_records, with_parsed
 from tallyhouse.sources.inputs import read_inputs
 
 
@@ -48,6 +51,22 @@ def test_load_hot_path_has_no_python(spark, folder):
     assert "Python" not in keyed
 
 
+def test_one_shuffle_drops_copies_and_sorts_the_records(spark):
+    # Made-up sales: a.xml 2 is delivered three times, a.xml 1 has no valid date.
+    rows = [("b.xml", 1, "1/2/2020"), *3 * [("a.xml", 2, "1/2/2020")], ("a.xml", 1, "soon"), ("a.xml", 3, "1/3/2020")]
+    feed = spark.createDataFrame([(f, n, datetime(2020, 2, 1), d, "C", "P", "1", "2", None, "7") for f, n, d in rows],
+                                 schemas.FEED)
+    xml = delivered_records(feed.limit(0))
+    found = ordered_records(feed, xml)
+    assert plan(found.where("source = 'feed'")).count("rangepartitioning") == 1
+    assert "hashpartitioning" not in plan(found)
+    stored = materialize(tagged(found))
+    numbered = number_tagged(stored.where("accepted"), "txnID").orderBy("txnID")
+    assert [(r.txnID, r.src_file, r.src_pos) for r in numbered.collect()] == [
+        (1, "a.xml", 2), (2, "a.xml", 3), (3, "b.xml", 1)]
+    assert [r.src_pos for r in stored.where("not accepted").collect()] == [1]
+
+
 def test_feed_scan_prunes_columns(spark, folder):
     raw = read_inputs(spark, folder)
     p = plan(raw.txn_feed.groupBy("src_file").count())
