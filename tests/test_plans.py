@@ -67,6 +67,16 @@ def test_one_shuffle_drops_copies_and_sorts_the_records(spark):
     assert [r.src_pos for r in stored.where("not accepted").collect()] == [1]
 
 
+def test_reports_build_only_the_tables_they_read(spark, folder):
+    from tallyhouse.plans import catalog
+    catalog.forget(spark, folder)
+    jobs.parse_sales_dates(spark, folder).collect()
+    assert "transactions" not in vars(catalog.normalized(spark, folder)[1])
+    jobs.sales_by_territory_quarter(spark, folder).collect()
+    built = vars(catalog.warehouse(spark, folder))
+    assert "rep_facts" in built and "product_facts" not in built
+
+
 def test_feed_scan_prunes_columns(spark, folder):
     raw = read_inputs(spark, folder)
     p = plan(raw.txn_feed.groupBy("src_file").count())
