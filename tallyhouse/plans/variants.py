@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ..config import materialize
 from ..functions.parsing import parse_int
 from ..functions.text import case_fold
+from ..operators.lookups import look_up
 from .load import NormalizedTables
 
 
@@ -33,7 +34,7 @@ def merge_name_variants(t: NormalizedTables) -> tuple[DataFrame, DataFrame, Data
     for members, key in ((products, "prodID"), (customers, "custID")):
         # Only members that lose their key need a lookup.
         changed = members.where(F.col(key) != F.col("merged")).select(key, "merged")
-        sales = (sales.join(changed, key, "left")
+        sales = (look_up(sales, changed, key, spread="txnID")
                  .withColumn(key, F.coalesce("merged", key)).drop("merged"))
     return (products.where("prodID = merged").select("prodID", "prod"),
             customers.where("custID = merged").select("custID", "cust", "country"),

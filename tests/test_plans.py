@@ -81,3 +81,15 @@ def test_feed_scan_prunes_columns(spark, folder):
     raw = read_inputs(spark, folder)
     p = plan(raw.txn_feed.groupBy("src_file").count())
     assert "ReadSchema: struct<src_file:string>" in p
+
+
+def test_merging_names_moves_no_transactions(spark, folder):
+    from tallyhouse.plans.catalog import normalized
+    from tallyhouse.plans.variants import merge_name_variants
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        merged = plan(merge_name_variants(normalized(spark, folder)[1])[2])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in merged and "hashpartitioning" not in merged
