@@ -71,12 +71,27 @@ def test_reports_build_only_the_tables_they_read(spark, folder):
     from tallyhouse.plans import catalog
     catalog.forget(spark, folder)
     jobs.parse_sales_dates(spark, folder).collect()
-    assert "transactions" not in vars(catalog.normalized(spark, folder)[1])
+    assert not {"transactions", "salestxn"} & set(vars(catalog.normalized(spark, folder)[1]))
     jobs.sales_by_territory_quarter(spark, folder).collect()
     built = vars(catalog.warehouse(spark, folder))
     assert "rep_facts" in built and "product_facts" not in built
 
 
+def test_sales_are_looked_up_and_stored_without_their_places(spark, folder):
+    from tallyhouse.plans.catalog import normalized
+    stored = spark.read.parquet(*normalized(spark, folder)[1].salestxn.inputFiles())
+    assert stored.columns == schemas.SALESTXN.fieldNames()
+
+
+def test_many_records_are_sorted_in_many_ranges(spark, monkeypatch):
+    from tallyhouse.plans import records
+    monkeypatch.setattr(records, "SORTED_ROWS", 10)
+    rows = [("a.xml", n, datetime(2020, 2, 1), "1/2/2020", "C", "P", "1", "2", None, "7") for n in range(400)]
+    feed = spark.createDataFrame(rows, schemas.FEED)  # made-up sales
+    found = plan(ordered_records(feed, delivered_records(feed.limit(0))))
+    assert "REPARTITION_BY_NUM" in found and "concat_ws" in found
+
+
 def test_feed_scan_prunes_columns(spark, folder):
     raw = read_inputs(spark, folder)
     p = plan(raw.txn_feed.groupBy("src_file").count())
