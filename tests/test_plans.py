@@ -108,3 +108,10 @@ def test_merging_names_moves_no_transactions(spark, folder):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in merged and "hashpartitioning" not in merged
+
+
+def test_texts_of_the_feed_are_shuffled_as_one_column(spark, folder):
+    from tallyhouse.plans.records import feed_records
+    found = plan(feed_records(read_inputs(spark, folder).txn_feed))
+    exchange = next(line for line in found.splitlines() if "hashpartitioning" in line)
+    assert "texts" in exchange and "cust" not in exchange
