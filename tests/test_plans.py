@@ -115,3 +115,14 @@ def test_texts_of_the_feed_are_shuffled_as_one_column(spark, folder):
     found = plan(feed_records(read_inputs(spark, folder).txn_feed))
     exchange = next(line for line in found.splitlines() if "hashpartitioning" in line)
     assert "texts" in exchange and "cust" not in exchange
+
+
+def test_new_members_are_found_without_moving_every_record(spark, folder):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = plan(jobs.anti_join_new_members(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [part.split("\n\n")[0] for part in found.split(") Exchange\n")[1:]]
+    assert exchanges and not any("src_file" in e for e in exchanges)
