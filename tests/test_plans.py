@@ -10,7 +10,7 @@ import pytest
 
 from tallyhouse import jobs, schemas
 from tallyhouse.config import materialize
-from tallyhouse.operators.sequence import number_tagged, tagged
+from tallyhouse.operators.sequence import number_tagged, tagged, without_gaps
 from tallyhouse.plans.load import resolve_keys
 from tallyhouse.plans.records import delivered_records, ordered_records, source_records, with_parsed
 from tallyhouse.sources.inputs import read_inputs
@@ -126,3 +126,18 @@ def test_new_members_are_found_without_moving_every_record(spark, folder):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     exchanges = [part.split("\n\n")[0] for part in found.split(") Exchange\n")[1:]]
     assert exchanges and not any("src_file" in e for e in exchanges)
+
+
+def test_records_of_loaded_files_are_left_out_without_a_shuffle(spark, scratch):
+    from tallyhouse.plans.incremental import IncrementalState
+    records = spark.range(100).selectExpr("concat('f', id % 4) AS src_file", "id")
+    found = plan(IncrementalState(spark, scratch).not_loaded(records))
+    assert "BroadcastHashJoin" in found and "hashpartitioning" not in found
+
+
+def test_stored_records_are_numbered_from_any_file_on(spark):
+    stored = materialize(tagged(spark.range(0, 100, 1, 4)))
+    later = number_tagged(stored.where("id >= 30 AND id < 80"), "n", start=7)
+    assert [(r.id, r.n) for r in later.orderBy("id").collect()] == [(i, i - 22) for i in range(30, 80)]
+    assert without_gaps(stored.where("id >= 30 AND id < 80"))
+    assert not without_gaps(stored.where("id <> 40"))
